@@ -1,0 +1,17 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``lookup`` for broadcast only when its row count is proven small.
+
+    The count is one cheap job over the lookup table alone. Beyond the bound
+    the join stays a shuffle join, which adaptive execution can still split on
+    skewed keys.
+    """
+    n = lookup.count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
