@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import in_whole_days
-from demandlake.operators import scoring, series, stationarity
+from demandlake.operators import forecasting, scoring, series, stationarity
 from demandlake.plans.silver import silver_rows
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
 from demandlake.sources.tables import (GOLD_FORECASTS, GOLD_METRICS, GOLD_PUBLISHED,
@@ -162,3 +162,73 @@ def publish_demand_table(published: DataFrame) -> DataFrame:
 
 def save_forecasts(forecasts: DataFrame) -> DataFrame:
     return overwrite_table(forecasts, GOLD_FORECASTS)
+
+
+def training_panel(spark: SparkSession, base: str,
+                   settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Training months of the stationary panel."""
+    return series.training_rows(stationary_panel(spark, base, settings), settings.cutoff)
+
+
+def model_forecasts(panel: DataFrame, settings: PipelineSettings = DEFAULT_SETTINGS,
+                    models: tuple[str, ...] = (forecasting.ARIMA_LABEL, forecasting.ADDITIVE_LABEL),
+                    intercept: bool = False) -> DataFrame:
+    """Both models fitted on the training months of ``panel``, checkpointed
+    so that the fits run once however often the forecasts are read."""
+    train = series.training_rows(panel, settings.cutoff)
+    return materialize(forecasting.forecast_models(
+        train, settings.horizon, models, settings.extra_seasonalities, intercept=intercept))
+
+
+def build_forecasts(spark: SparkSession, base: str,
+                    settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Fit ARIMA and the additive model per product and save both models'
+    holdout forecasts, stacked by model."""
+    forecasts = model_forecasts(stationary_panel(spark, base, settings), settings)
+    return save_forecasts(forecasts)
+
+
+def select_arima_order(spark: SparkSession, base: str,
+                       settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stepwise-selected ARIMA order of every stationary series."""
+    return forecasting.arima_orders(training_panel(spark, base, settings))
+
+
+def forecast_arima(spark: SparkSession, base: str,
+                   settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """ARIMA holdout forecasts, refitted without a trend term."""
+    return forecasting.forecast_models(training_panel(spark, base, settings), settings.horizon,
+                                       (forecasting.ARIMA_LABEL,))
+
+
+def forecast_additive(spark: SparkSession, base: str,
+                      settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Additive trend-and-seasonality holdout forecasts, clipped at zero."""
+    return forecasting.forecast_models(training_panel(spark, base, settings), settings.horizon,
+                                       (forecasting.ADDITIVE_LABEL,),
+                                       settings.extra_seasonalities)
+
+
+def widen_forecasts(spark: SparkSession, base: str,
+                    settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Model forecasts as one row per month and model, one column per product."""
+    forecasts = model_forecasts(stationary_panel(spark, base, settings), settings)
+    return forecasting.widen_forecasts(forecasts)
+
+
+def holdout_model_scores(spark: SparkSession, base: str,
+                         settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Holdout MAE, RMSE, MAPE and R2 of both fitted models, side by side,
+    published as the metrics table."""
+    panel = stationary_panel(spark, base, settings)
+    forecasts = forecasting.as_forecast_table(model_forecasts(panel, settings))
+    return publish_metrics(score_forecasts(panel, forecasts))
+
+
+def publish_model_demand(spark: SparkSession, base: str,
+                         settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The reporting table of actuals and the published model's fitted forecasts."""
+    panel = stationary_panel(spark, base, settings)
+    forecasts = forecasting.as_forecast_table(model_forecasts(
+        panel, settings, models=(settings.published_model,)))
+    return publish_demand_table(publish_actuals_and_forecasts(panel, forecasts, settings))
