@@ -55,6 +55,14 @@ EXCLUDE_FLAGGED_SQL = UNFLAGGED
 
 AUDIT_UNMAPPED_SQL = f"SELECT * FROM ({UNFLAGGED}) u WHERE modelo_nue IS NULL"
 
+STREAMING_UNMAPPED_ALERTS_SQL = f"""
+SELECT v.refrendo, v.nume_serie, v.modelo_mercaderia, v.fech_ingreso, v.unidades, v.lote
+FROM (SELECT * FROM declarations WHERE {SENDER_MATCH} AND {BRAND_MATCH}) v
+LEFT JOIN model_dictionary d
+  ON upper(v.modelo_mercaderia) IS NOT DISTINCT FROM upper(d.modelo_ant)
+WHERE d.borrar IS DISTINCT FROM 'SI' AND d.modelo_nue IS NULL
+"""
+
 CHECK_NO_FLAGGED_SQL = f"""
 SELECT count(*) FILTER (WHERE borrar = 'SI')::BIGINT AS n_flagged,
        count(*) FILTER (WHERE upper(trim(borrar)) = 'SI' AND borrar <> 'SI')::BIGINT AS n_other_case,
