@@ -28,7 +28,7 @@ def export_extract(df: DataFrame, path: str) -> str:
 
 def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an extract back with the header and a fixed schema."""
-    return spark.read.options(**EXTRACT_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**EXTRACT_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def default_export_root(spark: SparkSession) -> str:
