@@ -24,8 +24,11 @@ def _quote(keyword: str) -> str:
 def contains_any(col: Column | str, keywords: Iterable[str], ignore_case: bool) -> Column:
     """True when the text contains any keyword as a literal substring.
 
-    Null text gives false. With ``ignore_case`` the comparison uses Unicode
-    simple case folding (Java ``(?iu)``); otherwise it is exact.
+    Null text gives null, which a filter treats as false; wrap the result in
+    ``coalesce(..., false)`` where a value is shown. With ``ignore_case`` the
+    comparison uses Unicode simple case folding (Java ``(?iu)``); otherwise it
+    is exact, and the plain substring tests reach the Parquet scan as pushed
+    filters.
     """
     c = F.col(col) if isinstance(col, str) else col
     keywords = list(keywords)
@@ -38,7 +41,7 @@ def contains_any(col: Column | str, keywords: Iterable[str], ignore_case: bool)
         cond = c.contains(keywords[0])
         for k in keywords[1:]:
             cond = cond | c.contains(k)
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def clean_name(col: Column | str) -> Column:

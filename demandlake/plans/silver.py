@@ -144,7 +144,7 @@ def distinct_brands(spark: SparkSession, base: str,
     """Brand spellings among the vendor's lines, and whether each is accepted."""
     decl = read_table(spark, base, DECLARATIONS)
     return (profiling.value_counts(cleaning.filter_sender(decl, settings), "marca_comercial")
-            .withColumn("acepta", cleaning.brand_matches(settings)))
+            .withColumn("acepta", F.coalesce(cleaning.brand_matches(settings), F.lit(False))))
 
 
 def monthly_units_by_sender_group(spark: SparkSession, base: str,
