@@ -68,10 +68,12 @@ def batch_delta(lines: DataFrame, dictionary: DataFrame,
 def merge_delta(previous: DataFrame, delta: DataFrame, bounds: tuple | None = None) -> DataFrame:
     """Previous version plus the batch, on the extended calendar, zero-filled.
 
-    ``previous`` keeps its product rows (null month) so products without any
-    month in the window are remembered. ``bounds`` may give the first and
-    last month of the merged calendar when the caller already knows them;
-    otherwise they are scalar subqueries over the merged rows.
+    Both inputs carry one row with a null month for each product they name,
+    so products without any month in the window are remembered. The zero grid
+    is generated from those name rows (a product named twice only adds zeros
+    twice), so the merge is one union and one aggregation. ``bounds`` may
+    give the first and last month of the merged calendar when the caller
+    already knows them; otherwise they are scalar subqueries.
     """
     both = previous.unionByName(delta)
     if bounds is None:
@@ -79,12 +81,10 @@ def merge_delta(previous: DataFrame, delta: DataFrame, bounds: tuple | None = No
         first, last = months.select(F.min("periodo")).scalar(), months.select(F.max("periodo")).scalar()
     else:
         first, last = (F.lit(b).cast("date") for b in bounds)
-    products = both.select("producto").distinct()
-    grid = (products.select("producto", F.explode(month_starts_between(first, last)).alias("_m"))
+    names = both.where(F.col("periodo").isNull())
+    grid = (names.select("producto", F.explode(month_starts_between(first, last)).alias("_m"))
             .select("producto", F.last_day("_m").alias("periodo"), F.lit(0.0).alias("unidades")))
-    names = products.select("producto", F.lit(None).cast("date").alias("periodo"),
-                            F.lit(0.0).alias("unidades"))
-    return (both.unionByName(grid).unionByName(names)
+    return (both.unionByName(grid)
             .groupBy("producto", "periodo").agg(F.sum("unidades").alias("unidades")))
 
 
@@ -134,10 +134,13 @@ def apply_batches(spark: SparkSession, root: str, declarations: DataFrame, dicti
     usable = (cleaning.silver_lines(lines.withColumnRenamed("lote", "_lote"), dictionary, settings,
                                     None, keep=["_lote"]))
     inside = in_whole_days("fecha_venta", settings.window_start, settings.window_end)
-    deltas = materialize(usable.groupBy(
-        F.col("_lote").alias("lote"), "producto",
-        F.when(inside, month_end("fecha_venta")).alias("periodo"))
-        .agg(F.coalesce(F.sum(F.when(inside, F.col("unidades"))), F.lit(0.0)).alias("unidades")))
+    sums = (usable.where(inside)
+            .groupBy(F.col("_lote").alias("lote"), "producto", month_end("fecha_venta").alias("periodo"))
+            .agg(F.coalesce(F.sum("unidades"), F.lit(0.0)).alias("unidades")))
+    names = (usable.select(F.col("_lote").alias("lote"), "producto").distinct()
+             .select("lote", "producto", F.lit(None).cast("date").alias("periodo"),
+                     F.lit(0.0).alias("unidades")))
+    deltas = materialize(sums.unionByName(names))
     info = (declarations.select("lote").distinct()
             .join(deltas.groupBy("lote").agg(F.min("periodo").alias("lo"), F.max("periodo").alias("hi")),
                   "lote", "left").orderBy("lote").collect())
