@@ -1,18 +1,24 @@
 """Incremental maintenance of the monthly panel, one load batch at a time.
 
-The panel is kept as versions in one Parquet table partitioned by
-``version``, the load batch that produced it. Applying batch ``b``:
-
-1. sums the batch's silver lines per product and month (only the months and
-   products the batch touches, plus the products it names at all),
-2. adds them to the latest version, extends the shared calendar and gives
-   new products and new months zeros, with one union and one aggregation,
-3. writes the result as partition ``version = b`` (dynamic overwrite, so a
-   failed attempt is simply written again).
-
-A batch whose number is not above the latest version is already applied and
-is skipped, so re-running a load changes nothing. The panel is small (products
-times months), so rewriting it per batch costs little next to the batch.
+The panel lives under one root folder as two Parquet tables:
+
+``batches`` (partitioned by ``lote``)
+    the log of applied load batches. A batch's partition holds its silver
+    units summed per product and month (only the product-months its lines
+    touch, late lines included), one row with a null month for each product
+    it names, and one marker row (null product) so a batch without usable
+    lines is still recorded. The partitions present are the applied batches.
+``panel`` (partitioned by ``version``)
+    compacted snapshots: the full gap-free panel as of batch ``version``.
+
+Applying batches writes their log partitions (all pending batches in one job,
+dynamic overwrite) and then folds every logged batch above the last snapshot
+into a new snapshot with one union and one aggregation. A batch whose number
+is not above the last logged one is already applied and is skipped, so a
+rerun changes nothing. Both steps are idempotent: if a run dies between them,
+the next read or run folds the logged batches in. The panel is small
+(products times months); the work that grows with the data is the one pass
+that sums the pending batches' lines, which Spark aggregates map-side.
 """
 
 from __future__ import annotations
@@ -26,146 +32,159 @@ from pyspark.sql import functions as F
 from demandlake.functions.calendar import in_whole_days, month_end, month_starts_between
 from demandlake.operators import cleaning
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
-from demandlake.sources.tables import DECLARATIONS, DICTIONARY, materialize, read_table
+from demandlake.sources.tables import DECLARATIONS, DICTIONARY, read_table
 
-VERSIONS_SCHEMA = "producto string, periodo date, unidades double, version bigint"
+PANEL_SCHEMA = "producto string, periodo date, unidades double"
+BATCHES_SCHEMA = "producto string, periodo date, unidades double, lote bigint"
+SNAPSHOTS_SCHEMA = "producto string, periodo date, unidades double, version bigint"
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(VERSIONS_SCHEMA).parquet(root)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], VERSIONS_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def _batches(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, f"{root}/batches", BATCHES_SCHEMA)
+
+
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, f"{root}/panel", SNAPSHOTS_SCHEMA)
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Number of the last applied batch, or None before the first."""
-    return _versions(spark, root).agg(F.max("version")).first()[0]
+    return _batches(spark, root).agg(F.max("lote")).first()[0]
 
 
-def current_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly panel as of the last applied batch."""
-    versions = _versions(spark, root)
-    latest = versions.select(F.max("version")).scalar()
-    return (versions.where(F.col("version") == latest).where(F.col("periodo").isNotNull())
-            .select("producto", "periodo", "unidades"))
+def _snapshot_version(spark: SparkSession, root: str) -> int | None:
+    return _snapshots(spark, root).agg(F.max("version")).first()[0]
 
 
 def batch_delta(lines: DataFrame, dictionary: DataFrame,
                 settings: PipelineSettings = DEFAULT_SETTINGS,
                 broadcast: bool | None = None) -> DataFrame:
-    """Monthly sums of one batch's usable lines inside the window, and one row
-    with a null month for every product the batch names."""
-    usable = cleaning.silver_lines(lines, dictionary, settings, broadcast)
-    sums = (usable.where(in_whole_days("fecha_venta", settings.window_start, settings.window_end))
-            .groupBy("producto", month_end("fecha_venta").alias("periodo"))
+    """Per load batch: monthly sums of the usable lines inside the window, one
+    row with a null month for every product the batch names, and one marker
+    row with a null product for every batch present in ``lines``."""
+    usable = cleaning.silver_lines(lines.withColumnRenamed("lote", "_lote"), dictionary, settings,
+                                   broadcast, keep=["_lote"]).withColumnRenamed("_lote", "lote")
+    inside = in_whole_days("fecha_venta", settings.window_start, settings.window_end)
+    sums = (usable.where(inside)
+            .groupBy("lote", "producto", month_end("fecha_venta").alias("periodo"))
             .agg(F.coalesce(F.sum("unidades"), F.lit(0.0)).alias("unidades")))
-    names = usable.select("producto").distinct().select(
-        "producto", F.lit(None).cast("date").alias("periodo"), F.lit(0.0).alias("unidades"))
-    return sums.unionByName(names)
+    names = (usable.select("lote", "producto").distinct()
+             .select("producto", F.lit(None).cast("date").alias("periodo"),
+                     F.lit(0.0).alias("unidades"), "lote"))
+    markers = (lines.select("lote").distinct()
+               .select(F.lit(None).cast("string").alias("producto"),
+                       F.lit(None).cast("date").alias("periodo"), F.lit(0.0).alias("unidades"),
+                       "lote"))
+    return (sums.select("producto", "periodo", "unidades", F.col("lote").cast("bigint"))
+            .unionByName(names.withColumn("lote", F.col("lote").cast("bigint")))
+            .unionByName(markers.withColumn("lote", F.col("lote").cast("bigint"))))
 
 
-def merge_delta(previous: DataFrame, delta: DataFrame, bounds: tuple | None = None) -> DataFrame:
-    """Previous version plus the batch, on the extended calendar, zero-filled.
+def merge_delta(previous: DataFrame, delta: DataFrame) -> DataFrame:
+    """Previous panel plus batch rows, on the extended calendar, zero-filled.
 
     Both inputs carry one row with a null month for each product they name,
     so products without any month in the window are remembered. The zero grid
     is generated from those name rows (a product named twice only adds zeros
-    twice), so the merge is one union and one aggregation. ``bounds`` may
-    give the first and last month of the merged calendar when the caller
-    already knows them; otherwise they are scalar subqueries.
+    twice), so the merge is one union and one aggregation; the calendar bounds
+    come from one scalar aggregate over the (small) merged rows.
     """
-    both = previous.unionByName(delta)
-    if bounds is None:
-        months = both.where(F.col("periodo").isNotNull())
-        first, last = months.select(F.min("periodo")).scalar(), months.select(F.max("periodo")).scalar()
-    else:
-        first, last = (F.lit(b).cast("date") for b in bounds)
+    both = (previous.unionByName(delta.select("producto", "periodo", "unidades"))
+            .where(F.col("producto").isNotNull()))
+    lo, hi = both.agg(F.min("periodo"), F.max("periodo")).first()
+    if lo is None:
+        return both.groupBy("producto", "periodo").agg(F.sum("unidades").alias("unidades"))
     names = both.where(F.col("periodo").isNull())
-    grid = (names.select("producto", F.explode(month_starts_between(first, last)).alias("_m"))
+    grid = (names.select("producto", F.explode(month_starts_between(
+                F.lit(lo).cast("date"), F.lit(hi).cast("date"))).alias("_m"))
             .select("producto", F.last_day("_m").alias("periodo"), F.lit(0.0).alias("unidades")))
     return (both.unionByName(grid)
             .groupBy("producto", "periodo").agg(F.sum("unidades").alias("unidades")))
 
 
-_UNKNOWN = object()
+def _fold(spark: SparkSession, root: str) -> tuple[DataFrame, int | None, int | None]:
+    """Last snapshot merged with the logged batches above it."""
+    version = _snapshot_version(spark, root)
+    previous = (spark.createDataFrame([], PANEL_SCHEMA) if version is None else
+                _snapshots(spark, root).where(F.col("version") == F.lit(version)).drop("version"))
+    logged = _batches(spark, root)
+    if version is not None:
+        logged = logged.where(F.col("lote") > F.lit(version))
+    top = logged.agg(F.max("lote")).first()[0]
+    return merge_delta(previous, logged), version, top
+
+
+def _compact(spark: SparkSession, root: str) -> None:
+    """Write the snapshot of every logged batch, unless it is current."""
+    merged, version, top = _fold(spark, root)
+    if top is None:
+        return
+    (merged.withColumn("version", F.lit(top).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("version").parquet(f"{root}/panel"))
 
 
-def _write_version(merged: DataFrame, root: str, lote: int) -> None:
-    (merged.withColumn("version", F.lit(lote).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(root))
+def _log(delta: DataFrame, root: str) -> None:
+    # One file per batch: the log is small, and a file per batch and shuffle
+    # partition would make every later read open thousands of tiny files.
+    (delta.repartition("lote").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("lote").parquet(f"{root}/batches"))
 
 
-def _previous(spark: SparkSession, root: str, latest: int | None) -> DataFrame:
-    if latest is None:
-        return spark.createDataFrame([], "producto string, periodo date, unidades double")
-    return _versions(spark, root).where(F.col("version") == F.lit(latest)).drop("version")
+def current_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly panel as of the last applied batch (gap-free, zero-filled)."""
+    merged, version, top = _fold(spark, root)
+    if top is None and version is not None:
+        return (_snapshots(spark, root).where(F.col("version") == F.lit(version))
+                .where(F.col("periodo").isNotNull()).select("producto", "periodo", "unidades"))
+    return merged.where(F.col("periodo").isNotNull())
 
 
 def apply_batch(spark: SparkSession, root: str, lote: int, lines: DataFrame, dictionary: DataFrame,
-                settings: PipelineSettings = DEFAULT_SETTINGS, latest=_UNKNOWN,
+                settings: PipelineSettings = DEFAULT_SETTINGS,
                 broadcast: bool | None = None) -> bool:
-    """Merge one load batch into the panel; False when it was already applied.
-
-    ``latest`` may carry the last applied batch when the caller tracks it.
-    """
-    if latest is _UNKNOWN:
-        latest = latest_version(spark, root)
+    """Merge one load batch into the panel; False when it was already applied."""
+    latest = latest_version(spark, root)
     if latest is not None and lote <= latest:
         return False
-    merged = merge_delta(_previous(spark, root, latest),
-                         batch_delta(lines, dictionary, settings, broadcast))
-    _write_version(merged, root, lote)
+    batch = lines.where(F.col("lote") == F.lit(lote))
+    marker = spark.createDataFrame([(None, None, 0.0, int(lote))], BATCHES_SCHEMA)
+    _log(batch_delta(batch, dictionary, settings, broadcast).unionByName(marker), root)
+    _compact(spark, root)
     return True
 
 
 def apply_batches(spark: SparkSession, root: str, declarations: DataFrame, dictionary: DataFrame,
                   settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Apply every load batch of ``declarations`` in ascending order.
+    """Apply every load batch of ``declarations`` above the last applied one.
 
-    Replaying a history, the deltas of all batches come from one pass over
-    the lines and are checkpointed (they are small: batches x products x
-    months); the month bounds of each batch come with them, so every merge is
-    a single small job over the previous version and one delta.
+    The pending batches are summed in one pass over their lines (the batch
+    filter reaches the scan) and logged in one job, each batch its own
+    partition; one compaction then folds them into the panel. The result
+    equals applying them one by one in ascending order, because every merge
+    only adds units and widens the calendar.
     """
     latest = latest_version(spark, root)
-    lines = declarations.select(*cleaning.LINE_COLUMNS, "lote", "remitente", "marca_comercial")
-    usable = (cleaning.silver_lines(lines.withColumnRenamed("lote", "_lote"), dictionary, settings,
-                                    None, keep=["_lote"]))
-    inside = in_whole_days("fecha_venta", settings.window_start, settings.window_end)
-    sums = (usable.where(inside)
-            .groupBy(F.col("_lote").alias("lote"), "producto", month_end("fecha_venta").alias("periodo"))
-            .agg(F.coalesce(F.sum("unidades"), F.lit(0.0)).alias("unidades")))
-    names = (usable.select(F.col("_lote").alias("lote"), "producto").distinct()
-             .select("lote", "producto", F.lit(None).cast("date").alias("periodo"),
-                     F.lit(0.0).alias("unidades")))
-    deltas = materialize(sums.unionByName(names))
-    info = (declarations.select("lote").distinct()
-            .join(deltas.groupBy("lote").agg(F.min("periodo").alias("lo"), F.max("periodo").alias("hi")),
-                  "lote", "left").orderBy("lote").collect())
-    lo = hi = None
+    pending = declarations
     if latest is not None:
-        b = _versions(spark, root).where(F.col("version") == latest).agg(
-            F.min("periodo"), F.max("periodo")).first()
-        lo, hi = b[0], b[1]
-    for row in info:
-        lote = row["lote"]
-        if latest is not None and lote <= latest:
-            continue
-        lo = min(x for x in (lo, row["lo"]) if x is not None) if (lo or row["lo"]) else None
-        hi = max(x for x in (hi, row["hi"]) if x is not None) if (hi or row["hi"]) else None
-        delta = deltas.where(F.col("lote") == lote).drop("lote")
-        bounds = (lo, hi) if lo is not None else (None, None)
-        _write_version(merge_delta(_previous(spark, root, latest), delta, bounds), root, lote)
-        latest = lote
+        pending = pending.where(F.col("lote") > F.lit(latest))
+    lines = pending.select(*cleaning.LINE_COLUMNS, "lote", "remitente", "marca_comercial")
+    _log(batch_delta(lines, dictionary, settings), root)
+    _compact(spark, root)
     return current_panel(spark, root)
 
 
 def upsert_monthly_panel(spark: SparkSession, base: str,
                          settings: PipelineSettings = DEFAULT_SETTINGS,
                          root: str | None = None) -> DataFrame:
-    """Build the monthly panel by merging the load batches one at a time."""
+    """Build the monthly panel by logging and merging the load batches."""
     root = root or (f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}"
                     f"/monthly_panel_versions-{uuid.uuid4().hex}")
     decl = read_table(spark, base, DECLARATIONS)
