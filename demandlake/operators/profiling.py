@@ -7,6 +7,8 @@ one shuffle); nothing is collected to the driver except the one-row results.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,13 +48,72 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+def exact_quantiles(df: DataFrame, columns: list[str],
+                    probs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """Exact quantiles of several numeric columns, computed without gathering a
+    column into one task.
+
+    Columns: ``_c`` (position in ``columns``) and ``q0, q1, ...`` (one per
+    probability). A quantile at probability q interpolates linearly between
+    the order statistics at ranks floor(q (n - 1)) and ceil(q (n - 1)),
+    counting from 0, as ``percentile`` does; NaN and null are skipped.
+
+    The values are first counted per column and distinct value (partial per
+    task), so ties cost one row. Those counts are range-partitioned and
+    numbered: each range partition's total, one small row per partition and
+    column, gives the partition its offset, and a running count within the
+    partition gives every distinct value the span of ranks it covers. Only the
+    values whose span holds a needed rank survive, at most two per quantile.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_c"), nan_to_null(F.col(f"`{c}`").cast("double")).alias("_v"))
+        for i, c in enumerate(columns)]))
+    values = df.select(pairs.alias("_p")).select("_p._c", "_p._v").where(F.col("_v").isNotNull())
+    counts = values.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_k"))
+    ranged = materialize(counts.repartitionByRange("_c", "_v")
+                         .withColumn("_pid", F.spark_partition_id()))
+    # One row per range partition and column: bounded by the partition count.
+    totals = ranged.groupBy("_c", "_pid").agg(F.sum("_k").alias("_t"))
+    before = Window.partitionBy("_c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_c", "_pid",
+                            F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_t").over(Window.partitionBy("_c")).alias("_n"))
+    running = Window.partitionBy("_pid", "_c").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    spans = (ranged.join(F.broadcast(offsets), ["_c", "_pid"])
+             .withColumn("_last", F.col("_off") + F.sum("_k").over(running) - 1)
+             .withColumn("_first", F.col("_last") - F.col("_k") + 1))
+    covers = []
+    for j, q in enumerate(probs):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        spans = (spans.withColumn(f"_lo{j}", F.floor(pos)).withColumn(f"_hi{j}", F.ceil(pos))
+                 .withColumn(f"_pos{j}", pos))
+        covers += [F.col(f"_lo{j}").between(F.col("_first"), F.col("_last")),
+                   F.col(f"_hi{j}").between(F.col("_first"), F.col("_last"))]
+    needed = spans.where(reduce(lambda a, b: a | b, covers))
+    aggs = []
+    for j in range(len(probs)):
+        for end in ("lo", "hi"):
+            at = F.col(f"_{end}{j}").between(F.col("_first"), F.col("_last"))
+            aggs.append(F.max(F.when(at, F.col("_v"))).alias(f"_{end}v{j}"))
+        aggs += [F.first(f"_pos{j}").alias(f"_pos{j}"), F.first(f"_lo{j}").alias(f"_lo{j}"),
+                 F.first(f"_hi{j}").alias(f"_hi{j}")]
+    picked = needed.groupBy("_c").agg(*aggs)
+    outs = []
+    for j in range(len(probs)):
+        lo, hi, pos = F.col(f"_lo{j}"), F.col(f"_hi{j}"), F.col(f"_pos{j}")
+        lov, hiv = F.col(f"_lov{j}"), F.col(f"_hiv{j}")
+        outs.append(F.when(lo == hi, lov)
+                    .otherwise((hi - pos) * lov + (pos - lo) * hiv).alias(f"q{j}"))
+    return picked.select("_c", *outs)
+
+
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of
     each numeric column; NaN is treated as null.
 
-    Quartiles interpolate linearly between order statistics at rank q (n - 1),
-    as ``percentile`` does. It is exact, so its buffer grows with the number
-    of distinct values of a column.
+    The moments come from one aggregate; the quartiles are exact and
+    distributed (``exact_quantiles``), so no column is gathered in one task.
     """
     cols = columns or numeric_columns(df)
     aggs = []
@@ -60,20 +121,21 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
         v = nan_to_null(F.col(f"`{c}`").cast("double"))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
                  F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                 F.max(v).alias(f"hi{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
+                 F.max(v).alias(f"hi{i}")]
     wide = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("columna"),
+    structs = [F.struct(F.lit(i).alias("_c"),
+                        F.lit(c).alias("columna"),
                         F.col(f"n{i}").cast("bigint").alias("n"),
                         F.col(f"m{i}").alias("media"),
                         F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("desv"),
                         F.col(f"lo{i}").alias("minimo"),
-                        F.col(f"q{i}")[0].alias("p25"),
-                        F.col(f"q{i}")[1].alias("p50"),
-                        F.col(f"q{i}")[2].alias("p75"),
                         F.col(f"hi{i}").alias("maximo"))
                for i, c in enumerate(cols)]
-    return wide.select(F.inline(F.array(*structs)))
+    stats = wide.select(F.inline(F.array(*structs)))
+    quartiles = exact_quantiles(df, cols)
+    return (stats.join(quartiles, "_c", "left").orderBy("_c")
+            .select("columna", "n", "media", "desv", "minimo", F.col("q0").alias("p25"),
+                    F.col("q1").alias("p50"), F.col("q2").alias("p75"), "maximo"))
 
 
 def row_counts(df: DataFrame) -> DataFrame:

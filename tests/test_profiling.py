@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from demandlake.operators import profiling
 
 
@@ -37,3 +39,18 @@ def test_head_and_tail(spark):
     tail = [(r["orden"], r["t"]) for r in profiling.tail_rows(df, ["t", "p"], 3).collect()]
     assert sorted(head) == [(1, 0), (2, 1), (3, 2)]
     assert sorted(tail) == [(1, 17), (2, 18), (3, 19)]
+
+
+def test_exact_quantiles_match_numpy_over_many_partitions(spark):
+    rng = np.random.default_rng(7)
+    heavy = rng.integers(0, 40, 3000).astype(float)  # many ties
+    spread = rng.normal(0.0, 100.0, 3000)
+    rows = [(float(a), float(b), None if i % 7 else 5.0, None) for i, (a, b) in enumerate(zip(heavy, spread))]
+    rows += [(float("nan"), None, None, None), (None, float("nan"), None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(8)
+    got = {r["_c"]: (r["q0"], r["q1"], r["q2"])
+           for r in profiling.exact_quantiles(df, ["a", "b", "c", "d"]).collect()}
+    for i, col in enumerate((heavy, spread, np.full(len(range(0, 3000, 7)), 5.0))):
+        want = np.quantile(col, [0.25, 0.5, 0.75])
+        assert np.allclose(got[i], want, rtol=1e-12, atol=1e-9)
+    assert 3 not in got
