@@ -31,10 +31,24 @@ def _zip_package() -> str:
     return path
 
 
+def _deployed(spark: SparkSession) -> bool:
+    """True when the package came with the application (``--py-files``)."""
+    files = spark.sparkContext.getConf().get("spark.submit.pyFiles", "") or ""
+    return any(os.path.basename(f.rstrip("/")).startswith("demandlake") for f in files.split(",") if f)
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Add the package to the session's Python path on executors, once."""
+    """Add the package to the session's Python path on executors, once.
+
+    On a cluster the package is normally deployed with ``--py-files``; then
+    nothing is done. Otherwise the zip is built on the driver only as the
+    source that ``addPyFile`` hands to Spark's file server.
+    """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    if _deployed(spark):
+        _SHIPPED.add(app)
+        return
     spark.sparkContext.addPyFile(_zip_package())
     _SHIPPED.add(app)
