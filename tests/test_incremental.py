@@ -50,3 +50,20 @@ def test_single_batches_extend_calendar_and_products(spark):
         upto = decl.where(F.col("lote") <= lote)
         assert sorted(incremental.current_panel(spark, root).collect()) == sorted(
             _full(spark, upto).collect())
+
+
+def test_logged_batches_without_snapshot_are_folded_in(spark):
+    """A run that stopped after logging its batches but before compacting
+    them: the next read and the next run still see every logged batch."""
+    decl = _lines(spark)
+    root = os.path.join(tempfile.mkdtemp(prefix="panel-"), "versions")
+    d = golden_dictionary(spark)
+    assert incremental.apply_batch(spark, root, 201603, decl.where(F.col("lote") == 201603), d)
+    rest = decl.where(F.col("lote").isin(201605, 201606))
+    incremental._log(incremental.batch_delta(rest, d), root)
+    upto = decl.where(F.col("lote") <= 201606)
+    assert sorted(incremental.current_panel(spark, root).collect()) == sorted(
+        _full(spark, upto).collect())
+    assert incremental.latest_version(spark, root) == 201606
+    got = incremental.apply_batches(spark, root, decl, d)
+    assert sorted(got.collect()) == sorted(_full(spark, decl).collect())
