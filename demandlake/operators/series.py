@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import (add_month_ends, date_literal, in_whole_days,
                                            month_end, month_starts_between)
+from demandlake.sources.tables import materialize
 
 
 def monthly_panel(silver: DataFrame, start: dt.date | None = None, end: dt.date | None = None,
@@ -23,18 +24,26 @@ def monthly_panel(silver: DataFrame, start: dt.date | None = None, end: dt.date
     Products are all keys of ``silver`` whatever their dates. Rows are kept
     from ``start`` to the whole of ``end`` (no bound when ``None``). The
     calendar runs from the month of the earliest kept row to that of the
-    latest; a product without kept rows gets zeros. The month bounds are scalar
-    subqueries, and the zero grid is merged with the sums by one aggregation
-    (partial per task), so no join and no driver round trip is involved.
+    latest; a product without kept rows gets zeros.
+
+    ``silver`` is read once: one aggregation (partial per task) sums every
+    product's kept rows per month and gives rows outside the window a null
+    month, so products are remembered without a second pass. That small
+    products-by-months result is checkpointed; the calendar bounds and the
+    zero grid come from it, and one more aggregation merges grid and sums.
     """
-    products = silver.select(key_col).distinct()
-    kept = silver
+    month = month_end(time_col)
     if start is not None and end is not None:
-        kept = kept.where(in_whole_days(time_col, start, end))
-    kept = kept.select(key_col, month_end(time_col).alias("periodo"), value_col)
-    first = kept.select(F.min("periodo")).scalar()
-    last = kept.select(F.max("periodo")).scalar()
-    grid = (products.select(key_col, F.explode(month_starts_between(first, last)).alias("_m"))
+        month = F.when(in_whole_days(time_col, start, end), month)
+    monthly = materialize(silver.groupBy(key_col, month.alias("periodo"))
+                          .agg(F.sum(value_col).alias(value_col)))
+    first, last = monthly.agg(F.min("periodo"), F.max("periodo")).first()
+    kept = monthly.where(F.col("periodo").isNotNull())
+    if first is None:
+        return kept
+    products = monthly.select(key_col).distinct()
+    grid = (products.select(key_col, F.explode(month_starts_between(
+                date_literal(first), date_literal(last))).alias("_m"))
             .select(key_col, F.last_day("_m").alias("periodo"), F.lit(0.0).alias(value_col)))
     return (grid.unionByName(kept)
             .groupBy(key_col, "periodo")
