@@ -7,6 +7,7 @@ always overwritten as a whole, as a batch pipeline expects.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DECLARATIONS = "declarations"
@@ -96,4 +97,10 @@ def materialize(df: DataFrame) -> DataFrame:
     force a recomputation of the model fits or joins above it.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint recomputes the plan unless it is cached,
+    # so the result is persisted for the duration of the write only.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
