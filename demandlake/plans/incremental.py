@@ -1,24 +1,29 @@
 """Incremental maintenance of the monthly panel, one load batch at a time.
 
-The panel lives under one root folder as two Parquet tables:
+The panel lives under one root folder as three Parquet tables:
 
 ``batches`` (partitioned by ``lote``)
-    the log of applied load batches. A batch's partition holds its silver
-    units summed per product and month (only the product-months its lines
-    touch, late lines included), one row with a null month for each product
-    it names, and one marker row (null product) so a batch without usable
-    lines is still recorded. The partitions present are the applied batches.
+    the log of load batches. A batch's partition holds its silver units
+    summed per product and month (only the product-months its lines touch,
+    late lines included), one row with a null month for each product it
+    names, and one marker row (null product) so a batch without usable lines
+    is still recorded.
+``commits``
+    one row per successful log write, naming the highest batch it logged.
+    Only log partitions up to the last committed batch count as applied, so a
+    log write that died half-way is ignored and simply redone by the next run.
 ``panel`` (partitioned by ``version``)
     compacted snapshots: the full gap-free panel as of batch ``version``.
 
 Applying batches writes their log partitions (all pending batches in one job,
-dynamic overwrite) and then folds every logged batch above the last snapshot
-into a new snapshot with one union and one aggregation. A batch whose number
-is not above the last logged one is already applied and is skipped, so a
-rerun changes nothing. Both steps are idempotent: if a run dies between them,
-the next read or run folds the logged batches in. The panel is small
-(products times months); the work that grows with the data is the one pass
-that sums the pending batches' lines, which Spark aggregates map-side.
+dynamic overwrite), commits them, and then folds every committed batch above
+the last snapshot into a new snapshot with one union and one aggregation. A
+batch whose number is not above the last committed one is already applied and
+is skipped, so a rerun changes nothing. If a run dies after the commit but
+before compaction, the next read or run folds the committed batches in. The
+panel is small (products times months); the work that grows with the data is
+the one pass that sums the pending batches' lines, which Spark aggregates
+map-side, and the batch filter reaches the scan.
 """
 
 from __future__ import annotations
@@ -37,6 +42,7 @@ from demandlake.sources.tables import DECLARATIONS, DICTIONARY, read_table
 PANEL_SCHEMA = "producto string, periodo date, unidades double"
 BATCHES_SCHEMA = "producto string, periodo date, unidades double, lote bigint"
 SNAPSHOTS_SCHEMA = "producto string, periodo date, unidades double, version bigint"
+COMMITS_SCHEMA = "lote bigint"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -55,8 +61,19 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the last applied batch, or None before the first."""
-    return _batches(spark, root).agg(F.max("lote")).first()[0]
+    """Number of the last applied (committed) batch, or None before the first."""
+    return _read(spark, f"{root}/commits", COMMITS_SCHEMA).agg(F.max("lote")).first()[0]
+
+
+def _commit(spark: SparkSession, root: str, after: int | None) -> None:
+    """Record the highest batch logged above ``after`` as applied."""
+    logged = _batches(spark, root)
+    if after is not None:
+        logged = logged.where(F.col("lote") > F.lit(after))
+    top = logged.agg(F.max("lote")).first()[0]
+    if top is not None:
+        spark.createDataFrame([(int(top),)], COMMITS_SCHEMA).write.mode("append").parquet(
+            f"{root}/commits")
 
 
 def _snapshot_version(spark: SparkSession, root: str) -> int | None:
@@ -114,10 +131,11 @@ def _fold(spark: SparkSession, root: str) -> tuple[DataFrame, int | None, int |
     version = _snapshot_version(spark, root)
     previous = (spark.createDataFrame([], PANEL_SCHEMA) if version is None else
                 _snapshots(spark, root).where(F.col("version") == F.lit(version)).drop("version"))
-    logged = _batches(spark, root)
+    committed = latest_version(spark, root)
+    logged = _batches(spark, root).where(F.col("lote") <= F.lit(committed))
     if version is not None:
         logged = logged.where(F.col("lote") > F.lit(version))
-    top = logged.agg(F.max("lote")).first()[0]
+    top = logged.agg(F.max("lote")).first()[0] if committed is not None else None
     return merge_delta(previous, logged), version, top
 
 
@@ -157,6 +175,7 @@ def apply_batch(spark: SparkSession, root: str, lote: int, lines: DataFrame, dic
     batch = lines.where(F.col("lote") == F.lit(lote))
     marker = spark.createDataFrame([(None, None, 0.0, int(lote))], BATCHES_SCHEMA)
     _log(batch_delta(batch, dictionary, settings, broadcast).unionByName(marker), root)
+    _commit(spark, root, latest)
     _compact(spark, root)
     return True
 
@@ -177,6 +196,7 @@ def apply_batches(spark: SparkSession, root: str, declarations: DataFrame, dicti
         pending = pending.where(F.col("lote") > F.lit(latest))
     lines = pending.select(*cleaning.LINE_COLUMNS, "lote", "remitente", "marca_comercial")
     _log(batch_delta(lines, dictionary, settings), root)
+    _commit(spark, root, latest)
     _compact(spark, root)
     return current_panel(spark, root)
 

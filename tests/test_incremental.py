@@ -52,18 +52,36 @@ def test_single_batches_extend_calendar_and_products(spark):
             _full(spark, upto).collect())
 
 
-def test_logged_batches_without_snapshot_are_folded_in(spark):
-    """A run that stopped after logging its batches but before compacting
-    them: the next read and the next run still see every logged batch."""
+def test_committed_batches_without_snapshot_are_folded_in(spark):
+    """A run that stopped after committing its batches but before compacting
+    them: the next read and the next run still see every committed batch."""
     decl = _lines(spark)
     root = os.path.join(tempfile.mkdtemp(prefix="panel-"), "versions")
     d = golden_dictionary(spark)
     assert incremental.apply_batch(spark, root, 201603, decl.where(F.col("lote") == 201603), d)
     rest = decl.where(F.col("lote").isin(201605, 201606))
     incremental._log(incremental.batch_delta(rest, d), root)
+    incremental._commit(spark, root, 201603)
     upto = decl.where(F.col("lote") <= 201606)
     assert sorted(incremental.current_panel(spark, root).collect()) == sorted(
         _full(spark, upto).collect())
     assert incremental.latest_version(spark, root) == 201606
     got = incremental.apply_batches(spark, root, decl, d)
     assert sorted(got.collect()) == sorted(_full(spark, decl).collect())
+
+
+def test_uncommitted_log_is_ignored_and_redone(spark):
+    """A run that died while logging (no commit): its partitions do not count,
+    and the next run logs those batches again without double counting."""
+    decl = _lines(spark)
+    root = os.path.join(tempfile.mkdtemp(prefix="panel-"), "versions")
+    d = golden_dictionary(spark)
+    assert incremental.apply_batch(spark, root, 201603, decl.where(F.col("lote") == 201603), d)
+    incremental._log(incremental.batch_delta(decl.where(F.col("lote") == 201606), d), root)
+    upto = decl.where(F.col("lote") <= 201603)
+    assert incremental.latest_version(spark, root) == 201603
+    assert sorted(incremental.current_panel(spark, root).collect()) == sorted(
+        _full(spark, upto).collect())
+    got = incremental.apply_batches(spark, root, decl, d)
+    assert sorted(got.collect()) == sorted(_full(spark, decl).collect())
+    assert incremental.latest_version(spark, root) == 201607
