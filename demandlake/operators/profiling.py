@@ -48,8 +48,27 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+def ranged_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Copies of every distinct value of each column, range-partitioned by
+    ``(_c, _v)`` and checkpointed.
+
+    Columns: ``_c`` (position in ``columns``), ``_v`` (the value as double),
+    ``_k`` (its copies) and ``_pid`` (its range partition). NaN and null are
+    skipped. The counting is partial per task, so ties cost one row and a
+    value held by a third of all rows is no hotter than any other.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_c"), nan_to_null(F.col(f"`{c}`").cast("double")).alias("_v"))
+        for i, c in enumerate(columns)]))
+    values = df.select(pairs.alias("_p")).select("_p._c", "_p._v").where(F.col("_v").isNotNull())
+    counts = values.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_k"))
+    return materialize(counts.repartitionByRange("_c", "_v")
+                       .withColumn("_pid", F.spark_partition_id()))
+
+
 def exact_quantiles(df: DataFrame, columns: list[str],
-                    probs: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
+                    probs: tuple[float, ...] = (0.25, 0.5, 0.75),
+                    counts: DataFrame | None = None) -> DataFrame:
     """Exact quantiles of several numeric columns, computed without gathering a
     column into one task.
 
@@ -58,20 +77,14 @@ def exact_quantiles(df: DataFrame, columns: list[str],
     the order statistics at ranks floor(q (n - 1)) and ceil(q (n - 1)),
     counting from 0, as ``percentile`` does; NaN and null are skipped.
 
-    The values are first counted per column and distinct value (partial per
-    task), so ties cost one row. Those counts are range-partitioned and
-    numbered: each range partition's total, one small row per partition and
-    column, gives the partition its offset, and a running count within the
-    partition gives every distinct value the span of ranks it covers. Only the
-    values whose span holds a needed rank survive, at most two per quantile.
+    The values are counted per column and distinct value
+    (``ranged_value_counts``, or ``counts`` when the caller has them). Each
+    range partition's total, one small row per partition and column, gives
+    the partition its offset, and a running count within the partition gives
+    every distinct value the span of ranks it covers. Only the values whose
+    span holds a needed rank survive, at most two per quantile.
     """
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_c"), nan_to_null(F.col(f"`{c}`").cast("double")).alias("_v"))
-        for i, c in enumerate(columns)]))
-    values = df.select(pairs.alias("_p")).select("_p._c", "_p._v").where(F.col("_v").isNotNull())
-    counts = values.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_k"))
-    ranged = materialize(counts.repartitionByRange("_c", "_v")
-                         .withColumn("_pid", F.spark_partition_id()))
+    ranged = counts if counts is not None else ranged_value_counts(df, columns)
     # One row per range partition and column: bounded by the partition count.
     totals = ranged.groupBy("_c", "_pid").agg(F.sum("_k").alias("_t"))
     before = Window.partitionBy("_c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -112,30 +125,31 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """Count, mean, sample deviation, extremes and interpolated quartiles of
     each numeric column; NaN is treated as null.
 
-    The moments come from one aggregate; the quartiles are exact and
-    distributed (``exact_quantiles``), so no column is gathered in one task.
+    The table is read once: every statistic comes from the checkpointed
+    per-value counts of ``ranged_value_counts``. Count, mean and extremes are
+    one aggregate over them; the deviation is a second pass over the counts
+    around the mean (two-pass, so no cancellation); the quartiles are exact
+    (``exact_quantiles``). No column is gathered in one task.
     """
     cols = columns or numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = nan_to_null(F.col(f"`{c}`").cast("double"))
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
-                 F.stddev_samp(v).alias(f"s{i}"), F.min(v).alias(f"lo{i}"),
-                 F.max(v).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    structs = [F.struct(F.lit(i).alias("_c"),
-                        F.lit(c).alias("columna"),
-                        F.col(f"n{i}").cast("bigint").alias("n"),
-                        F.col(f"m{i}").alias("media"),
-                        F.when(F.col(f"n{i}") >= 2, F.col(f"s{i}")).alias("desv"),
-                        F.col(f"lo{i}").alias("minimo"),
-                        F.col(f"hi{i}").alias("maximo"))
-               for i, c in enumerate(cols)]
-    stats = wide.select(F.inline(F.array(*structs)))
-    quartiles = exact_quantiles(df, cols)
-    return (stats.join(quartiles, "_c", "left").orderBy("_c")
-            .select("columna", "n", "media", "desv", "minimo", F.col("q0").alias("p25"),
-                    F.col("q1").alias("p50"), F.col("q2").alias("p75"), "maximo"))
+    counts = ranged_value_counts(df, cols)
+    k, v = F.col("_k"), F.col("_v")
+    first = counts.groupBy("_c").agg(
+        F.sum(k).alias("n"), (F.sum(k * v) / F.sum(k)).alias("media"),
+        F.min(v).alias("minimo"), F.max(v).alias("maximo"))
+    # One row per column: the broadcast is bounded by the column count.
+    spread = (counts.join(F.broadcast(first.select("_c", "media")), "_c")
+              .groupBy("_c").agg(F.sum(k * F.pow(v - F.col("media"), 2)).alias("_ss")))
+    names = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_c"), F.lit(c).alias("columna")) for i, c in enumerate(cols)])))
+    quartiles = exact_quantiles(df, cols, counts=counts)
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return (names.join(first, "_c", "left").join(spread, "_c", "left")
+            .join(quartiles, "_c", "left").orderBy("_c")
+            .select("columna", n.alias("n"), "media",
+                    F.when(n >= 2, F.sqrt(F.col("_ss") / (n - 1))).alias("desv"), "minimo",
+                    F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"),
+                    "maximo"))
 
 
 def row_counts(df: DataFrame) -> DataFrame:
