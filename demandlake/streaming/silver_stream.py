@@ -9,6 +9,10 @@ lookup joined to every micro-batch. Two sinks:
   idempotent; reading merges the partials with one aggregate. A late line only
   adds a partial for its own (old) day, so earlier days update without any
   state kept in the stream and without rewriting old output.
+  ``compact_daily_units`` folds the partials into a snapshot that records the
+  last batch id it holds; readers take the newest snapshot plus the partials
+  after it, so reads stay short however long the stream runs, and no file is
+  deleted.
 * unmapped alerts: each micro-batch's vendor lines without a standard name,
   again one partition per batch id, so a restart neither loses nor repeats
   an alert.
@@ -54,10 +58,17 @@ def _write_partition(df: DataFrame, path: str, epoch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
+def _broadcast_decision(dictionary: DataFrame, settings: PipelineSettings) -> bool:
+    """Whether the fixed dictionary is small enough to broadcast, decided once
+    per stream rather than once per micro-batch."""
+    return dictionary.count() <= settings.max_broadcast_rows
+
+
 def daily_unit_partials(lines: DataFrame, dictionary: DataFrame,
-                        settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+                        settings: PipelineSettings = DEFAULT_SETTINGS,
+                        broadcast: bool | None = None) -> DataFrame:
     """Partial sums of one batch of lines per entry time and product."""
-    usable = cleaning.silver_lines(lines, dictionary, settings)
+    usable = cleaning.silver_lines(lines, dictionary, settings, broadcast)
     return usable.groupBy("fecha_venta", "producto").agg(F.sum("unidades").alias("unidades"))
 
 
@@ -65,21 +76,68 @@ def start_daily_units(lines: DataFrame, dictionary: DataFrame, output_path: str,
                       checkpoint_path: str, settings: PipelineSettings = DEFAULT_SETTINGS,
                       available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps silver daily units current."""
+    small = _broadcast_decision(dictionary, settings)
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _write_partition(daily_unit_partials(batch, dictionary, settings), output_path, epoch_id)
+        _write_partition(daily_unit_partials(batch, dictionary, settings, small), output_path,
+                         epoch_id)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_daily_units(spark: SparkSession, output_path: str) -> DataFrame:
-    """Silver daily units: the partial sums of every batch, merged."""
+COMPACTED_SCHEMA = "fecha_venta timestamp_ntz, producto string, unidades double, hasta bigint"
+
+
+def _compacted_path(output_path: str) -> str:
+    return f"{output_path.rstrip('/')}_compacted"
+
+
+def _merged_units(spark: SparkSession, output_path: str, last: int | None = None) -> DataFrame:
+    """Newest snapshot plus the partials after it (up to batch ``last``), merged."""
+    snapshots = _read_output(spark, _compacted_path(output_path), COMPACTED_SCHEMA)
+    upto = snapshots.agg(F.max("hasta")).first()[0]
     partials = _read_output(spark, output_path, DAILY_SCHEMA)
-    return (partials.groupBy("fecha_venta", "producto")
+    if last is not None:
+        partials = partials.where(F.col(BATCH_COLUMN) <= F.lit(last))
+    rows = partials
+    if upto is not None:
+        rows = (partials.where(F.col(BATCH_COLUMN) > F.lit(upto)).drop(BATCH_COLUMN)
+                .unionByName(snapshots.where(F.col("hasta") == F.lit(upto)).drop("hasta")))
+    return (rows.select("fecha_venta", "producto", "unidades")
+            .groupBy("fecha_venta", "producto")
             .agg(F.coalesce(F.sum("unidades"), F.lit(0.0)).alias("unidades")))
 
 
+def read_daily_units(spark: SparkSession, output_path: str) -> DataFrame:
+    """Silver daily units: the newest compacted snapshot plus the partial sums
+    of every batch after it, merged."""
+    return _merged_units(spark, output_path)
+
+
+def compact_daily_units(spark: SparkSession, output_path: str) -> int | None:
+    """Fold every partial written so far into a new snapshot; returns the last
+    batch id it holds (None when nothing was written yet).
+
+    Exactly the batches up to the last one seen are folded, even if the stream
+    writes more meanwhile. The snapshot is a partition of its own (``hasta``),
+    written by dynamic overwrite, so repeating a compaction rewrites the same
+    partition. Older snapshots and the folded partials stay in place for their
+    owner to expire.
+    """
+    last = _read_output(spark, output_path, DAILY_SCHEMA).agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None:
+        return None
+    current = _read_output(spark, _compacted_path(output_path), COMPACTED_SCHEMA)
+    if current.agg(F.max("hasta")).first()[0] == last:
+        return last
+    (_merged_units(spark, output_path, last).withColumn("hasta", F.lit(last).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hasta").parquet(_compacted_path(output_path)))
+    return last
+
+
 def unmapped_alerts(lines: DataFrame, dictionary: DataFrame,
                     settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Vendor lines of one batch whose model has no standard name."""
