@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import exact_dedup, mixing, quality
+from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, quality, token_counts
+from demandlake.llm.vocabulary import default_vocabulary
+from demandlake.shipping import ship_package
 from demandlake.sources.tables import materialize, read_table
 
 
@@ -35,3 +41,43 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return (sizes.join(mix, F.col("doc_id") == F.col("drawn_id"), "left")
             .join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("t_source")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links."""
+    return near_dedup.near_copies(read_table(spark, base_dir, "documents"))
+
+
+def token_counts_by_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's number of words and of greedy word pieces."""
+    ship_package(spark)
+    docs = read_table(spark, base_dir, "documents")
+    counted = docs.select("doc_id", token_counts.token_counts(F.col("text"), default_vocabulary()).alias("counts"))
+    return counted.select("doc_id", "counts.*")
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's pieces with their place in the packed training sequences."""
+    return packing.pack_documents(read_table(spark, base_dir, "documents"), default_vocabulary())
+
+
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            turns = chat.parse_turns(row["formatted"])
+            learned = "".join(chat.unescape(row["formatted"][s["start"]:s["end"]]) for s in row["loss_spans"])
+            whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+            rows.append({
+                "conv_id": row["conv_id"], "n_turns": len(turns),
+                "turns_sha256": hashlib.sha256(whole.encode()).hexdigest(), "loss_chars": len(learned),
+                "loss_sha256": hashlib.sha256(learned.encode()).hexdigest(), "formatted_chars": len(row["formatted"])})
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of all turns and of the text that counts for the loss."""
+    return chat.format_chats(turns).mapInArrow(
+        _read_back, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
+                    "formatted_chars bigint")
