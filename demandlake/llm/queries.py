@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, quality, token_counts
+from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, quality, token_counts, toxicity
 from demandlake.llm.vocabulary import default_vocabulary
 from demandlake.shipping import ship_package
 from demandlake.sources.tables import materialize, read_table
@@ -81,3 +81,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return chat.format_chats(turns).mapInArrow(
         _read_back, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
                     "formatted_chars bigint")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of the documents, by checksum of the id, is held out."""
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    index = toxicity.fit_examples(docs, labels.filter(~held_out))
+    return toxicity.score_texts(docs, index).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 
-from demandlake.llm.words import _IS_SPACE, utf8_parts
+from demandlake.llm.words import IS_SPACE, utf8_parts
 
 # How byte-level BPE splits text before merging; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,7 +56,7 @@ class ColumnEncoder:
         # No piece reaches over the start of a run of white space, nor over the
         # last space before a word. Where characters beyond ASCII stand on both
         # sides, the space may lie inside a longer run, so it isn't cut there.
-        plain = ~_IS_SPACE[data] & (data < 0x80)
+        plain = ~IS_SPACE[data] & (data < 0x80)
         after_plain = np.concatenate(([False], plain[:-1]))
         before_plain = np.concatenate((plain[1:], [False]))
         after_other = np.concatenate(([False], data[:-1] >= 0x80))
@@ -84,7 +84,7 @@ class ColumnEncoder:
         data = np.append(np.frombuffer(chunks.buffers()[2], dtype=np.uint8)[:bounds[-1]], 0)
         second = data[np.minimum(bounds[:-1] + 1, bounds[1:])]
         spaced = data[bounds[:-1]] == 0x20
-        free = spaced & (np.diff(bounds) > 1) & (second < 0x80) & ~_IS_SPACE[second]
+        free = spaced & (np.diff(bounds) > 1) & (second < 0x80) & ~IS_SPACE[second]
         groups = [np.flatnonzero(free), np.flatnonzero(spaced & ~free), np.flatnonzero(~spaced)]
         parts = [self._joined(chunks.take(pa.array(groups[0])).to_pylist())]
         apart = [x for chunk in chunks.take(pa.array(groups[1])).to_pylist() for x in (b" a", chunk)]

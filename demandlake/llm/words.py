@@ -15,8 +15,8 @@ import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -43,7 +43,7 @@ class Words:
 
     def ids(self) -> np.ndarray:
         """A number per word, equal for equal words of this batch and for no others."""
-        return word_ids(self.data[~_IS_SPACE[self.data]], self.end - self.start)
+        return word_ids(self.data[~IS_SPACE[self.data]], self.end - self.start)
 
     def first_of_doc(self) -> np.ndarray:
         """For each document, the position of its first word; one more entry ends the last."""
@@ -103,9 +103,10 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(at, n)
 
 
-def find_words(texts: pa.Array) -> Words:
+def find_words(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> Words:
+    """The words of each text: runs of bytes that aren't separators, white space by default."""
     data, offsets = utf8_parts(texts)
-    inside = ~_IS_SPACE[data]
+    inside = ~separators[data]
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
     starts_text = np.zeros(len(data), dtype=bool)
