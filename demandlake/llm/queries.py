@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, quality, token_counts, toxicity
+from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, personal_data, quality, token_counts, toxicity
 from demandlake.llm.vocabulary import default_vocabulary
 from demandlake.shipping import ship_package
 from demandlake.sources.tables import materialize, read_table
@@ -90,3 +90,16 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     index = toxicity.fit_examples(docs, labels.filter(~held_out))
     return toxicity.score_texts(docs, index).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "evidence")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the patterns' finds, and all spans."""
+    docs = read_table(spark, base_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    written = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    base = found.withColumn("base", F.expr("filter(spans, s -> not s.added)"))
+    return base.select(
+        "doc_id", *[F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}")
+                    for k in personal_data.KINDS],
+        F.sha2(F.expr(written.format("base")), 256).alias("base_sha256"),
+        F.expr(written.format("spans")).alias("spans"))
