@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, personal_data, quality, token_counts, toxicity
+from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, passages, personal_data, quality, token_counts, toxicity
 from demandlake.llm.vocabulary import default_vocabulary
 from demandlake.shipping import ship_package
 from demandlake.sources.tables import materialize, read_table
@@ -103,3 +103,8 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
                     for k in personal_data.KINDS],
         F.sha2(F.expr(written.format("base")), 256).alias("base_sha256"),
         F.expr(written.format("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches of fifty words and more that documents share, small changes included."""
+    return passages.repeated_passages(read_table(spark, base_dir, "documents"))
