@@ -98,7 +98,7 @@ def _counter(pieces: tuple[bytes, ...]) -> PieceCounter:
 
 def count_tokens(texts: pa.Array, counter: PieceCounter) -> pa.Array:
     n_words, n_tokens = [], []
-    for part in slices_of(texts, 8_000_000):
+    for part in slices_of(texts, 4_000_000):
         words = find_words(part)
         ids = words.ids()
         _, example = np.unique(ids, return_index=True)
