@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.functions.text import contains_any, nan_to_null, product_id
-from demandlake.operators.joins import broadcast_if_small
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
 
 LINE_COLUMNS = ["refrendo", "nume_serie", "modelo_mercaderia", "fech_ingreso", "unidades"]
@@ -48,21 +47,14 @@ def vendor_lines(declarations: DataFrame, settings: PipelineSettings = DEFAULT_S
 
 def join_dictionary(lines: DataFrame, dictionary: DataFrame,
                     settings: PipelineSettings = DEFAULT_SETTINGS,
-                    left_on: str = "modelo_mercaderia", right_on: str = "modelo_ant",
-                    broadcast: bool | None = None) -> DataFrame:
+                    left_on: str = "modelo_mercaderia", right_on: str = "modelo_ant") -> DataFrame:
     """Left join on upper-cased model names, null equal to null, no trimming.
 
     Every dictionary row whose key matches is attached, so keys that collide
     after upper-casing multiply a line (the fan-out is intended: it is what the
-    dictionary says). The dictionary is broadcast only after its size is
-    checked (``broadcast=None``), or as the caller already decided; otherwise
-    the shuffle join runs with adaptive skew handling.
+    dictionary says). Spark broadcasts the dictionary if it is small in bytes.
     """
     d = dictionary.select(*DICTIONARY_COLUMNS).withColumn("_dict_key", F.upper(F.col(right_on)))
-    if broadcast is None:
-        d = broadcast_if_small(d, settings.max_broadcast_rows)
-    elif broadcast:
-        d = F.broadcast(d)
     left = lines.withColumn("_line_key", F.upper(F.col(left_on)))
     joined = left.join(d, left["_line_key"].eqNullSafe(d["_dict_key"]), "left")
     return joined.drop("_line_key", "_dict_key")
@@ -96,26 +88,26 @@ def flag_check(df: DataFrame, settings: PipelineSettings = DEFAULT_SETTINGS,
 
 def standardised_lines(declarations: DataFrame, dictionary: DataFrame,
                        settings: PipelineSettings = DEFAULT_SETTINGS,
-                       broadcast: bool | None = None, keep: list[str] | None = None) -> DataFrame:
+                       keep: list[str] | None = None) -> DataFrame:
     """Vendor lines joined to the dictionary with flagged rows removed.
 
     Columns: the line columns, the dictionary columns as stored, and
     ``producto`` (the cleaned, upper-cased standard name).
     """
     lines = vendor_lines(declarations, settings).select(*LINE_COLUMNS, *(keep or []))
-    joined = join_dictionary(lines, dictionary, settings, broadcast=broadcast)
+    joined = join_dictionary(lines, dictionary, settings)
     kept = exclude_flagged(joined, settings)
     return kept.withColumn("producto", product_id("modelo_nue"))
 
 
 def silver_lines(declarations: DataFrame, dictionary: DataFrame,
                  settings: PipelineSettings = DEFAULT_SETTINGS,
-                 broadcast: bool | None = None, keep: list[str] | None = None) -> DataFrame:
+                 keep: list[str] | None = None) -> DataFrame:
     """Usable lines before summing: standard product and entry date both present.
 
     ``keep`` names extra line columns to carry along (such as the load batch).
     """
-    std = standardised_lines(declarations, dictionary, settings, broadcast, keep)
+    std = standardised_lines(declarations, dictionary, settings, keep)
     return (std.where(F.col("producto").isNotNull() & F.col("fech_ingreso").isNotNull())
             .select(F.col("fech_ingreso").alias("fecha_venta"), "producto",
                     nan_to_null("unidades").alias("unidades"), *(keep or [])))

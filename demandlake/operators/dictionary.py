@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.functions.text import normal_form, product_id
-from demandlake.operators.joins import broadcast_if_small
 
 
 def key_conflicts(dictionary: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def product_names(dictionary: DataFrame) -> DataFrame:
     return names.withColumn("colision", F.count(F.lit(1)).over(w) > 1)
 
 
-def suggest_entries(unmapped: DataFrame, dictionary: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def suggest_entries(unmapped: DataFrame, dictionary: DataFrame) -> DataFrame:
     """A standard name for each unmapped raw model whose normal form (upper
     case, letters and digits only) matches exactly one dictionary name."""
     d = dictionary.where(F.col("modelo_nue").isNotNull())
@@ -44,7 +43,6 @@ def suggest_entries(unmapped: DataFrame, dictionary: DataFrame, max_broadcast_ro
     candidates = (forms.groupBy("forma")
                   .agg(F.count(F.lit(1)).alias("_n"), F.min("destino").alias("_d"))
                   .select("forma", F.when(F.col("_n") == 1, F.col("_d")).alias("propuesta")))
-    candidates = broadcast_if_small(candidates, max_broadcast_rows)
     models = (unmapped.where(F.col("modelo_mercaderia").isNotNull())
               .groupBy(F.upper("modelo_mercaderia").alias("modelo"))
               .agg(F.count(F.lit(1)).alias("n_lineas")))

@@ -63,12 +63,16 @@ def _design(y: np.ndarray, k: int, start: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(cols), dy[rows - 1]
 
 
-def _ols(x: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+def _ols(x: np.ndarray, z: np.ndarray) -> tuple[np.ndarray, float, int]:
+    """Coefficients, residual sum and rank; a residual that is only rounding counts as zero.
+
+    Columns may depend on each other, as they do for products sold in a few
+    months: the residual sum is well defined all the same.
+    """
     beta, _, rank, _ = np.linalg.lstsq(x, z, rcond=None)
-    if rank < x.shape[1]:
-        raise np.linalg.LinAlgError("singular regression")
     resid = z - x @ beta
-    return beta, float(resid @ resid), np.linalg.inv(x.T @ x)
+    ssr = float(resid @ resid)
+    return beta, (ssr if ssr > 1e-20 * float(z @ z) else 0.0), int(rank)
 
 
 def adf_test(y: np.ndarray, max_lag: int | None = None) -> dict:
@@ -87,8 +91,8 @@ def adf_test(y: np.ndarray, max_lag: int | None = None) -> dict:
         if m <= x.shape[1]:
             continue
         _, ssr, _ = _ols(x, z)
-        aic = m * math.log(ssr / m) if ssr > 0 else -math.inf
-        aic += 2 * (k + 2)
+        aic = m * math.log(ssr / m) + 2 * (k + 2) if ssr > 0 else -math.inf
+        # Ties, exact fits among them, go to the smaller lag.
         if aic < best_aic:
             best_k, best_aic = k, aic
     x, z = _design(y, best_k, best_k + 1)
@@ -96,9 +100,10 @@ def adf_test(y: np.ndarray, max_lag: int | None = None) -> dict:
     dof = nobs - x.shape[1]
     if dof <= 0:
         raise ValueError("sin grados de libertad")
-    beta, ssr, xtx_inv = _ols(x, z)
-    sigma2 = ssr / dof
-    se = math.sqrt(sigma2 * xtx_inv[0, 0])
+    beta, ssr, rank = _ols(x, z)
+    if rank < x.shape[1] and np.linalg.matrix_rank(x[:, 1:]) == rank:
+        raise ValueError("el nivel no se distingue de los rezagos")
+    se = math.sqrt(ssr / dof * np.linalg.pinv(x.T @ x)[0, 0])
     if se == 0:
         raise ValueError("error estandar nulo")
     tau = float(beta[0] / se)
@@ -136,7 +141,10 @@ def adf_by_series(panel: DataFrame) -> DataFrame:
     ``'error'``, both with null numbers, instead of failing the job.
     """
     ship_package(panel.sparkSession)
-    return (panel.select("producto", "periodo", "unidades")
+    # The panel is small in bytes but each series costs a test, so its
+    # partitions must not be merged.
+    tasks = panel.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return (panel.select("producto", "periodo", "unidades").repartition(int(tasks), "producto")
             .groupBy("producto").applyInPandas(_adf_group, ADF_SCHEMA))
 
 

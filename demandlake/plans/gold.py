@@ -152,12 +152,12 @@ def score_forecasts(panel: DataFrame, forecasts: DataFrame) -> DataFrame:
     return scoring.compare_models(scoring.score_pairs(pairs))
 
 
-def publish_metrics(compared: DataFrame) -> DataFrame:
-    return overwrite_table(compared, GOLD_METRICS)
+def publish_metrics(compared: DataFrame, table: str = GOLD_METRICS) -> DataFrame:
+    return overwrite_table(compared, table)
 
 
-def publish_demand_table(published: DataFrame) -> DataFrame:
-    return overwrite_table(published, GOLD_PUBLISHED)
+def publish_demand_table(published: DataFrame, table: str = GOLD_PUBLISHED) -> DataFrame:
+    return overwrite_table(published, table)
 
 
 def save_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -1,34 +1,23 @@
 """Incremental maintenance of the monthly panel, one load batch at a time.
 
-The panel lives under one root folder as three Parquet tables:
+The panel lives under one root folder as two Parquet tables:
 
 ``batches`` (partitioned by ``lote``)
-    the log of load batches. A batch's partition holds its silver units
-    summed per product and month (only the product-months its lines touch,
-    late lines included), one row with a null month for each product it
-    names, and one marker row (null product) so a batch without usable lines
-    is still recorded.
+    what each load batch adds: its silver units summed per product and month
+    (late lines included) and one row with a null month for each product it
+    names.
 ``commits``
-    one row per successful log write, naming the highest batch it logged.
-    Only log partitions up to the last committed batch count as applied, so a
-    log write that died half-way is ignored and simply redone by the next run.
-``panel`` (partitioned by ``version``)
-    compacted snapshots: the full gap-free panel as of batch ``version``.
-
-Applying batches writes their log partitions (all pending batches in one job,
-dynamic overwrite), commits them, and then folds every committed batch above
-the last snapshot into a new snapshot with one union and one aggregation. A
-batch whose number is not above the last committed one is already applied and
-is skipped, so a rerun changes nothing. If a run dies after the commit but
-before compaction, the next read or run folds the committed batches in. The
-panel is small (products times months); the work that grows with the data is
-the one pass that sums the pending batches' lines, which Spark aggregates
-map-side, and the batch filter reaches the scan.
+    the load batches that count as applied, in whatever order they came. A
+    batch whose log was written but not committed is ignored and redone.
+
+The panel is the sum of the committed batches, on one gap-free calendar. The
+log holds product-months, not lines, so reading it stays cheap, and applying a
+batch reads that batch's lines only.
 """
 
 from __future__ import annotations
 
-import uuid
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +30,6 @@ from demandlake.sources.tables import DECLARATIONS, DICTIONARY, read_table
 
 PANEL_SCHEMA = "producto string, periodo date, unidades double"
 BATCHES_SCHEMA = "producto string, periodo date, unidades double, lote bigint"
-SNAPSHOTS_SCHEMA = "producto string, periodo date, unidades double, version bigint"
 COMMITS_SCHEMA = "lote bigint"
 
 
@@ -56,38 +44,23 @@ def _batches(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, f"{root}/batches", BATCHES_SCHEMA)
 
 
-def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return _read(spark, f"{root}/panel", SNAPSHOTS_SCHEMA)
-
-
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """Number of the last applied (committed) batch, or None before the first."""
-    return _read(spark, f"{root}/commits", COMMITS_SCHEMA).agg(F.max("lote")).first()[0]
+def applied_batches(spark: SparkSession, root: str) -> list[int]:
+    """The batches that the panel holds: a handful of numbers, one per load."""
+    return sorted(r[0] for r in _read(spark, f"{root}/commits", COMMITS_SCHEMA).distinct().collect())
 
 
-def _commit(spark: SparkSession, root: str, after: int | None) -> None:
-    """Record the highest batch logged above ``after`` as applied."""
-    logged = _batches(spark, root)
-    if after is not None:
-        logged = logged.where(F.col("lote") > F.lit(after))
-    top = logged.agg(F.max("lote")).first()[0]
-    if top is not None:
-        spark.createDataFrame([(int(top),)], COMMITS_SCHEMA).write.mode("append").parquet(
-            f"{root}/commits")
-
-
-def _snapshot_version(spark: SparkSession, root: str) -> int | None:
-    return _snapshots(spark, root).agg(F.max("version")).first()[0]
+def _commit(spark: SparkSession, root: str, batches: list[int]) -> None:
+    if batches:
+        rows = spark.createDataFrame([(int(b),) for b in batches], COMMITS_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{root}/commits")
 
 
 def batch_delta(lines: DataFrame, dictionary: DataFrame,
-                settings: PipelineSettings = DEFAULT_SETTINGS,
-                broadcast: bool | None = None) -> DataFrame:
-    """Per load batch: monthly sums of the usable lines inside the window, one
-    row with a null month for every product the batch names, and one marker
-    row with a null product for every batch present in ``lines``."""
+                settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per load batch: monthly sums of the usable lines inside the window, and
+    one row with a null month for every product the batch names."""
     usable = cleaning.silver_lines(lines.withColumnRenamed("lote", "_lote"), dictionary, settings,
-                                   broadcast, keep=["_lote"]).withColumnRenamed("_lote", "lote")
+                                   keep=["_lote"]).withColumnRenamed("_lote", "lote")
     inside = in_whole_days("fecha_venta", settings.window_start, settings.window_end)
     sums = (usable.where(inside)
             .groupBy("lote", "producto", month_end("fecha_venta").alias("periodo"))
@@ -95,26 +68,18 @@ def batch_delta(lines: DataFrame, dictionary: DataFrame,
     names = (usable.select("lote", "producto").distinct()
              .select("producto", F.lit(None).cast("date").alias("periodo"),
                      F.lit(0.0).alias("unidades"), "lote"))
-    markers = (lines.select("lote").distinct()
-               .select(F.lit(None).cast("string").alias("producto"),
-                       F.lit(None).cast("date").alias("periodo"), F.lit(0.0).alias("unidades"),
-                       "lote"))
     return (sums.select("producto", "periodo", "unidades", F.col("lote").cast("bigint"))
-            .unionByName(names.withColumn("lote", F.col("lote").cast("bigint")))
-            .unionByName(markers.withColumn("lote", F.col("lote").cast("bigint"))))
+            .unionByName(names.withColumn("lote", F.col("lote").cast("bigint"))))
 
 
-def merge_delta(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    """Previous panel plus batch rows, on the extended calendar, zero-filled.
+def merge_batches(delta: DataFrame) -> DataFrame:
+    """Batch rows as one panel on the common calendar, zero-filled.
 
-    Both inputs carry one row with a null month for each product they name,
-    so products without any month in the window are remembered. The zero grid
-    is generated from those name rows (a product named twice only adds zeros
-    twice), so the merge is one union and one aggregation; the calendar bounds
-    come from one scalar aggregate over the (small) merged rows.
+    The zero grid comes from the rows that name products, so products without
+    any month in the window are there too; the calendar bounds come from one
+    aggregate over the log.
     """
-    both = (previous.unionByName(delta.select("producto", "periodo", "unidades"))
-            .where(F.col("producto").isNotNull()))
+    both = delta.select("producto", "periodo", "unidades")
     lo, hi = both.agg(F.min("periodo"), F.max("periodo")).first()
     if lo is None:
         return both.groupBy("producto", "periodo").agg(F.sum("unidades").alias("unidades"))
@@ -126,29 +91,6 @@ def merge_delta(previous: DataFrame, delta: DataFrame) -> DataFrame:
             .groupBy("producto", "periodo").agg(F.sum("unidades").alias("unidades")))
 
 
-def _fold(spark: SparkSession, root: str) -> tuple[DataFrame, int | None, int | None]:
-    """Last snapshot merged with the logged batches above it."""
-    version = _snapshot_version(spark, root)
-    previous = (spark.createDataFrame([], PANEL_SCHEMA) if version is None else
-                _snapshots(spark, root).where(F.col("version") == F.lit(version)).drop("version"))
-    committed = latest_version(spark, root)
-    logged = _batches(spark, root).where(F.col("lote") <= F.lit(committed))
-    if version is not None:
-        logged = logged.where(F.col("lote") > F.lit(version))
-    top = logged.agg(F.max("lote")).first()[0] if committed is not None else None
-    return merge_delta(previous, logged), version, top
-
-
-def _compact(spark: SparkSession, root: str) -> None:
-    """Write the snapshot of every logged batch, unless it is current."""
-    merged, version, top = _fold(spark, root)
-    if top is None:
-        return
-    (merged.withColumn("version", F.lit(top).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(f"{root}/panel"))
-
-
 def _log(delta: DataFrame, root: str) -> None:
     # One file per batch: the log is small, and a file per batch and shuffle
     # partition would make every later read open thousands of tiny files.
@@ -157,56 +99,33 @@ def _log(delta: DataFrame, root: str) -> None:
 
 
 def current_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly panel as of the last applied batch (gap-free, zero-filled)."""
-    merged, version, top = _fold(spark, root)
-    if top is None and version is not None:
-        return (_snapshots(spark, root).where(F.col("version") == F.lit(version))
-                .where(F.col("periodo").isNotNull()).select("producto", "periodo", "unidades"))
-    return merged.where(F.col("periodo").isNotNull())
-
-
-def apply_batch(spark: SparkSession, root: str, lote: int, lines: DataFrame, dictionary: DataFrame,
-                settings: PipelineSettings = DEFAULT_SETTINGS,
-                broadcast: bool | None = None) -> bool:
-    """Merge one load batch into the panel; False when it was already applied."""
-    latest = latest_version(spark, root)
-    if latest is not None and lote <= latest:
-        return False
-    batch = lines.where(F.col("lote") == F.lit(lote))
-    marker = spark.createDataFrame([(None, None, 0.0, int(lote))], BATCHES_SCHEMA)
-    _log(batch_delta(batch, dictionary, settings, broadcast).unionByName(marker), root)
-    _commit(spark, root, latest)
-    _compact(spark, root)
-    return True
+    """The monthly panel of all applied batches (gap-free, zero-filled)."""
+    logged = _batches(spark, root).where(F.col("lote").isin(applied_batches(spark, root)))
+    return merge_batches(logged).where(F.col("periodo").isNotNull())
 
 
 def apply_batches(spark: SparkSession, root: str, declarations: DataFrame, dictionary: DataFrame,
-                  settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Apply every load batch of ``declarations`` above the last applied one.
-
-    The pending batches are summed in one pass over their lines (the batch
-    filter reaches the scan) and logged in one job, each batch its own
-    partition; one compaction then folds them into the panel. The result
-    equals applying them one by one in ascending order, because every merge
-    only adds units and widens the calendar.
+                  settings: PipelineSettings = DEFAULT_SETTINGS) -> list[int]:
+    """Apply every load batch of ``declarations`` that isn't applied yet, and name them.
+
+    Older batches count too, whenever they arrive. The batch filter reaches the
+    scan; batches that wait together are summed in one pass and logged apart.
     """
-    latest = latest_version(spark, root)
-    pending = declarations
-    if latest is not None:
-        pending = pending.where(F.col("lote") > F.lit(latest))
-    lines = pending.select(*cleaning.LINE_COLUMNS, "lote", "remitente", "marca_comercial")
-    _log(batch_delta(lines, dictionary, settings), root)
-    _commit(spark, root, latest)
-    _compact(spark, root)
-    return current_panel(spark, root)
+    known = applied_batches(spark, root)
+    waiting = declarations.where(~F.col("lote").isin(known)) if known else declarations
+    batches = sorted(r[0] for r in waiting.select("lote").where("lote is not null").distinct().collect())
+    if batches:
+        lines = waiting.select(*cleaning.LINE_COLUMNS, "lote", "remitente", "marca_comercial")
+        _log(batch_delta(lines, dictionary, settings), root)
+        _commit(spark, root, batches)
+    return batches
 
 
 def upsert_monthly_panel(spark: SparkSession, base: str,
                          settings: PipelineSettings = DEFAULT_SETTINGS,
                          root: str | None = None) -> DataFrame:
-    """Build the monthly panel by logging and merging the load batches."""
+    """Merge the load batches that are new into the panel kept for this source folder."""
     root = root or (f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}"
-                    f"/monthly_panel_versions-{uuid.uuid4().hex}")
-    decl = read_table(spark, base, DECLARATIONS)
-    dic = read_table(spark, base, DICTIONARY)
-    return apply_batches(spark, root, decl, dic, settings)
+                    f"/monthly_panel-{zlib.crc32(base.rstrip('/').encode()):08x}")
+    apply_batches(spark, root, read_table(spark, base, DECLARATIONS), read_table(spark, base, DICTIONARY), settings)
+    return current_panel(spark, root)

@@ -82,7 +82,7 @@ def suggest_dictionary_entries(spark: SparkSession, base: str,
     lines = cleaning.vendor_lines(decl, settings).select(*cleaning.LINE_COLUMNS)
     unmapped = cleaning.audit_unmapped(
         cleaning.exclude_flagged(cleaning.join_dictionary(lines, dic, settings), settings))
-    return dictionary.suggest_entries(unmapped, dic, settings.max_broadcast_rows)
+    return dictionary.suggest_entries(unmapped, dic)
 
 
 def approx_distinct_models_by_month(spark: SparkSession, base: str,

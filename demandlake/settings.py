@@ -29,8 +29,6 @@ class PipelineSettings:
     alpha: float = 0.05
     # Model whose forecasts are published next to the actuals.
     published_model: str = "PROPHET"
-    # Largest lookup table, in rows, that is ever broadcast to every task.
-    max_broadcast_rows: int = 2_000_000
     # Extra seasonalities of the additive model as (period in days, Fourier order).
     extra_seasonalities: tuple[tuple[float, int], ...] = field(default=((30.5, 5),))
 

@@ -50,6 +50,13 @@ def _ensure_database(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.', 1)[0]}`")
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    """The table's folder in the warehouse, named outright so that any later application can overwrite it."""
+    database, _, table = name.rpartition(".")
+    folder = f"{database}.db/{table}" if database else table
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{folder}"
+
+
 def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
                     partition_by: list[str] | None = None) -> DataFrame:
     """Replace a table's contents and return the table as written.
@@ -58,7 +65,7 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
     """
     spark = df.sparkSession
     _ensure_database(spark, name)
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = df.write.format(fmt).mode("overwrite").option("path", _location(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -58,17 +58,10 @@ def _write_partition(df: DataFrame, path: str, epoch_id: int) -> None:
      .partitionBy(BATCH_COLUMN).parquet(path))
 
 
-def _broadcast_decision(dictionary: DataFrame, settings: PipelineSettings) -> bool:
-    """Whether the fixed dictionary is small enough to broadcast, decided once
-    per stream rather than once per micro-batch."""
-    return dictionary.count() <= settings.max_broadcast_rows
-
-
 def daily_unit_partials(lines: DataFrame, dictionary: DataFrame,
-                        settings: PipelineSettings = DEFAULT_SETTINGS,
-                        broadcast: bool | None = None) -> DataFrame:
+                        settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Partial sums of one batch of lines per entry time and product."""
-    usable = cleaning.silver_lines(lines, dictionary, settings, broadcast)
+    usable = cleaning.silver_lines(lines, dictionary, settings)
     return usable.groupBy("fecha_venta", "producto").agg(F.sum("unidades").alias("unidades"))
 
 
@@ -76,10 +69,9 @@ def start_daily_units(lines: DataFrame, dictionary: DataFrame, output_path: str,
                       checkpoint_path: str, settings: PipelineSettings = DEFAULT_SETTINGS,
                       available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps silver daily units current."""
-    small = _broadcast_decision(dictionary, settings)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _write_partition(daily_unit_partials(batch, dictionary, settings, small), output_path,
+        _write_partition(daily_unit_partials(batch, dictionary, settings), output_path,
                          epoch_id)
 
     writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_path)

@@ -28,60 +28,37 @@ def _full(spark, decl):
     return series.monthly_panel(silver, dt.date(2016, 1, 1), dt.date(2024, 6, 30))
 
 
+def _root():
+    return os.path.join(tempfile.mkdtemp(prefix="panel-"), "panel")
+
+
+def _same(spark, root, decl):
+    assert sorted(incremental.current_panel(spark, root).collect()) == sorted(_full(spark, decl).collect())
+
+
 def test_batches_equal_rebuild_and_rerun_is_noop(spark):
-    decl = _lines(spark)
-    root = os.path.join(tempfile.mkdtemp(prefix="panel-"), "versions")
-    got = incremental.apply_batches(spark, root, decl, golden_dictionary(spark))
-    want = _full(spark, decl)
-    assert sorted(got.collect()) == sorted(want.collect())
-    assert incremental.latest_version(spark, root) == 201607
-    again = incremental.apply_batches(spark, root, decl, golden_dictionary(spark))
-    assert sorted(again.collect()) == sorted(want.collect())
-    assert not incremental.apply_batch(spark, root, 201606, decl.where(F.col("lote") == 201606),
-                                       golden_dictionary(spark))
-
-
-def test_single_batches_extend_calendar_and_products(spark):
-    decl = _lines(spark)
-    root = os.path.join(tempfile.mkdtemp(prefix="panel-"), "versions")
-    d = golden_dictionary(spark)
-    for lote in (201603, 201605, 201606, 201607):
-        assert incremental.apply_batch(spark, root, lote, decl.where(F.col("lote") == lote), d)
-        upto = decl.where(F.col("lote") <= lote)
-        assert sorted(incremental.current_panel(spark, root).collect()) == sorted(
-            _full(spark, upto).collect())
-
-
-def test_committed_batches_without_snapshot_are_folded_in(spark):
-    """A run that stopped after committing its batches but before compacting
-    them: the next read and the next run still see every committed batch."""
-    decl = _lines(spark)
-    root = os.path.join(tempfile.mkdtemp(prefix="panel-"), "versions")
-    d = golden_dictionary(spark)
-    assert incremental.apply_batch(spark, root, 201603, decl.where(F.col("lote") == 201603), d)
-    rest = decl.where(F.col("lote").isin(201605, 201606))
-    incremental._log(incremental.batch_delta(rest, d), root)
-    incremental._commit(spark, root, 201603)
-    upto = decl.where(F.col("lote") <= 201606)
-    assert sorted(incremental.current_panel(spark, root).collect()) == sorted(
-        _full(spark, upto).collect())
-    assert incremental.latest_version(spark, root) == 201606
-    got = incremental.apply_batches(spark, root, decl, d)
-    assert sorted(got.collect()) == sorted(_full(spark, decl).collect())
+    decl, d, root = _lines(spark), golden_dictionary(spark), _root()
+    assert incremental.apply_batches(spark, root, decl, d) == [201603, 201605, 201606, 201607]
+    _same(spark, root, decl)
+    assert incremental.apply_batches(spark, root, decl, d) == []
+    _same(spark, root, decl)
+
+
+def test_batches_count_in_any_order(spark):
+    decl, d, root = _lines(spark), golden_dictionary(spark), _root()
+    come = []
+    for lote in (201603, 201607, 201605, 201606):
+        come.append(lote)
+        assert incremental.apply_batches(spark, root, decl.where(F.col("lote") == lote), d) == [lote]
+        _same(spark, root, decl.where(F.col("lote").isin(come)))
 
 
 def test_uncommitted_log_is_ignored_and_redone(spark):
-    """A run that died while logging (no commit): its partitions do not count,
-    and the next run logs those batches again without double counting."""
-    decl = _lines(spark)
-    root = os.path.join(tempfile.mkdtemp(prefix="panel-"), "versions")
-    d = golden_dictionary(spark)
-    assert incremental.apply_batch(spark, root, 201603, decl.where(F.col("lote") == 201603), d)
+    """A run that died while logging: its batch doesn't count, and the next run does it again."""
+    decl, d, root = _lines(spark), golden_dictionary(spark), _root()
+    first = decl.where(F.col("lote") == 201603)
+    incremental.apply_batches(spark, root, first, d)
     incremental._log(incremental.batch_delta(decl.where(F.col("lote") == 201606), d), root)
-    upto = decl.where(F.col("lote") <= 201603)
-    assert incremental.latest_version(spark, root) == 201603
-    assert sorted(incremental.current_panel(spark, root).collect()) == sorted(
-        _full(spark, upto).collect())
-    got = incremental.apply_batches(spark, root, decl, d)
-    assert sorted(got.collect()) == sorted(_full(spark, decl).collect())
-    assert incremental.latest_version(spark, root) == 201607
+    _same(spark, root, first)
+    assert 201606 in incremental.apply_batches(spark, root, decl, d)
+    _same(spark, root, decl)
