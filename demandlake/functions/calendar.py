@@ -56,7 +56,7 @@ def in_whole_days(col: Column | str, start: dt.date, end: dt.date) -> Column:
     """``start`` at midnight up to the whole of ``end``; null fails.
 
     Written as plain comparisons (never null) so that, used as a filter, the
-    range reaches the Parquet scan and skips row groups outside the window.
+    range reaches the scan's filter.
     """
     c = F.col(col) if isinstance(col, str) else col
     lo = ntz_literal(dt.datetime.combine(start, dt.time()))
