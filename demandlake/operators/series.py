@@ -108,19 +108,24 @@ def future_calendar(panel: DataFrame, cutoff: dt.date, horizon: int) -> DataFram
                     add_month_ends("_last", F.col("paso")).alias("periodo")))
 
 
+def _quoted(name: str) -> str:
+    """A column's name as it must be written where dots and backticks have a meaning."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def pivot_wide(df: DataFrame, index: list[str], key: str, value: str,
                fill: float | None = None) -> DataFrame:
     """One row per index value and one column per key value.
 
     The key values are discovered by a distinct job first and sorted, so the
-    column order is stable; Spark bounds their number
-    (``spark.sql.pivotMaxValues``).
+    column order is stable. Every key becomes a column, so this is for a
+    catalogue of products, not for keys that grow with the data.
     """
     keys = [r[0] for r in df.select(key).where(F.col(key).isNotNull()).distinct()
             .orderBy(key).collect()]
     wide = df.where(F.col(key).isNotNull()).groupBy(*index).pivot(key, keys).agg(F.sum(value))
     if fill is not None and keys:
-        wide = wide.fillna(fill, subset=keys)
+        wide = wide.fillna(fill, subset=[_quoted(k) for k in keys])
     return wide
 
 
@@ -130,4 +135,4 @@ def unpivot_wide(wide: DataFrame, ids: list[str], key: str, value: str) -> DataF
     if not value_cols:
         return wide.select(*ids, F.lit(None).cast("string").alias(key),
                            F.lit(None).cast("double").alias(value)).limit(0)
-    return wide.unpivot(ids, value_cols, key, value)
+    return wide.unpivot(ids, [_quoted(c) for c in value_cols], key, value)

@@ -12,7 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 EXTRACT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "false",
-                   "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "nullValue": ""}
+                   "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "nullValue": "",
+                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def new_extract_path(root: str, name: str) -> str:

@@ -19,3 +19,9 @@ def test_extract_round_trip_with_commas_and_quotes(spark):
     assert sorted(back.collect(), key=repr) == sorted(spark.createDataFrame(rows, SCHEMA).collect(), key=repr)
     with_header = spark.read.text(path).where("value LIKE 'fecha,%'").count()
     assert with_header >= 1
+
+
+def test_outer_blanks_survive(spark):
+    path = extract.export_extract(spark.createDataFrame([(" a ",)], "x string"),
+                                  extract.new_extract_path(tempfile.mkdtemp(prefix="extract-"), "blanks"))
+    assert extract.read_extract(spark, path, "x string").first()[0] == " a "

@@ -68,3 +68,10 @@ def test_pivot_unpivot_keeps_null_cells(spark):
     back = series.unpivot_wide(wide, ["k"], "producto", "v")
     got = sorted((r["k"], r["producto"], r["v"]) for r in back.collect())
     assert got == [(1, "x", 1.0), (1, "y", None), (2, "x", 3.0), (2, "y", None)]
+
+
+def test_wide_columns_with_dots_come_back(spark):
+    long = spark.createDataFrame([(1, "X_V1.0", 2.0), (2, "Y`z", 3.0)], "mes int, producto string, unidades double")
+    wide = series.pivot_wide(long, ["mes"], "producto", "unidades", fill=0.0)
+    back = series.unpivot_wide(wide, ["mes"], "producto", "unidades").where("unidades > 0")
+    assert sorted(back.collect()) == sorted(long.collect())
