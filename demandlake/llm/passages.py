@@ -8,7 +8,8 @@ Matches of two documents are chained in order with a cost for gaps; a Fenwick
 tree over the other document's positions gives each match its best
 predecessor. Chains are then aligned on the words themselves, through changed
 words and past the outer seeds. What the alignments cover in a document is put
-together, and stretches of at least fifty words are reported.
+together, and stretches of at least fifty words are reported. Alignments may
+run far past the last common seed, so both texts are compared whole.
 
 Defined cases: a null or empty text, or one of fewer than eight words, has no
 passage; passages repeated inside one document alone don't count; a document
@@ -163,19 +164,30 @@ def _align_pairs(batches: Iterator[pa.RecordBatch], min_same: float) -> Iterator
 
 
 def aligned_passages(docs: DataFrame, min_same: float = 0.8) -> DataFrame:
-    """Fuzzy matches of each document with the first documents that hold its seeds."""
+    """Fuzzy matches of each document with the first documents that hold its seeds.
+
+    All texts are shuffled once, to the pairs that ask for them; after that only
+    the texts of pairs travel.
+    """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     seeds = docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int")
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"),
-                                       F.max("doc_id").alias("last_id")).filter("last_id > first.doc_id")
-    matches = seeds.join(firsts, "seed").filter("doc_id > first.doc_id").groupBy(
+    # Written out, so that the join below reads plain shuffles and Spark can split a very frequent seed.
+    firsts = materialize(seeds.groupBy("seed").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
+        .filter("last_id > first.doc_id").select("seed", "first"))
+    matches = materialize(seeds.join(firsts, "seed").filter("doc_id > first.doc_id").groupBy(
         "doc_id", F.col("first.doc_id").alias("other_id")).agg(
-        F.collect_list(F.struct("place", F.col("first.place").alias("other_place"))).alias("matches"))
-    matches = materialize(matches)
-    others = docs.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
-    return matches.join(docs, "doc_id").join(others, "other_id").select(
-        "doc_id", "other_id", "matches", "text", "other_text").mapInArrow(lambda b: _align_pairs(b, min_same), ALIGNED)
+        F.collect_list(F.struct("place", F.col("first.place").alias("other_place"))).alias("matches")))
+    own = matches.select(F.col("doc_id").alias("text_id"), "doc_id", "other_id", "matches")
+    other = matches.select(F.col("other_id").alias("text_id"), "doc_id", "other_id",
+                           F.lit(None).cast(matches.schema["matches"].dataType).alias("matches"))
+    sides = docs.withColumnRenamed("doc_id", "text_id").join(own.union(other), "text_id")
+    pairs = sides.groupBy("doc_id", "other_id").agg(
+        F.first("matches", ignorenulls=True).alias("matches"),
+        F.first(F.expr("if(text_id = doc_id, text, null)"), ignorenulls=True).alias("text"),
+        F.first(F.expr("if(text_id = other_id, text, null)"), ignorenulls=True).alias("other_text"))
+    return pairs.mapInArrow(lambda b: _align_pairs(b, min_same), ALIGNED)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, join_gap: int = 5) -> DataFrame:
