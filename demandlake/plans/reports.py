@@ -4,10 +4,10 @@ tables and returns a lazy DataFrame."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlake.functions.calendar import month_end
+from demandlake.functions.calendar import in_whole_days, month_end
 from demandlake.functions.text import nan_to_null
 from demandlake.operators import cleaning, dictionary, profiling, quality
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
@@ -123,3 +123,51 @@ def approx_units_quantiles(spark: SparkSession, base: str, accuracy: int = 10_00
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("producto", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
+
+
+def _window_months(lines: DataFrame, settings: PipelineSettings) -> DataFrame:
+    in_window = in_whole_days("fecha_venta", settings.window_start, settings.window_end)
+    return lines.where(in_window).withColumn("periodo", month_end("fecha_venta"))
+
+
+def demand_vintages(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each product's monthly units as they were known after every load batch.
+
+    Lines are summed per batch before the running total, so its window holds a
+    month's batches, not its lines.
+    """
+    # The join's dictionary has no batch column; the alias keeps clashes out if it gains one.
+    decl = _decl(spark, base).withColumn("_lote", F.col("lote").cast("bigint"))
+    lines = _window_months(
+        cleaning.silver_lines(decl, read_table(spark, base, DICTIONARY), settings, keep=["_lote"]), settings)
+    batches = lines.groupBy("producto", "periodo", F.col("_lote").alias("lote")).agg(
+        F.coalesce(F.sum("unidades"), F.lit(0.0)).alias("aporte"))
+    so_far = Window.partitionBy("producto", "periodo").orderBy("lote")
+    return batches.select(
+        "producto", "periodo", "lote", F.row_number().over(so_far).alias("revision"), "aporte",
+        F.sum("aporte").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("conocido"))
+
+
+def dictionary_change_impact(spark: SparkSession, base: str,
+                             settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Products and months that gain lines if the suggested dictionary entries are accepted.
+
+    A new entry adds rows and takes none away, so the gain is what the vendor's
+    lines yield with the new entries alone.
+    """
+    decl, dic = _decl(spark, base), read_table(spark, base, DICTIONARY)
+    flagged = dic.where(F.col("borrar") == settings.delete_flag).select(
+        F.upper("modelo_nue").alias("propuesta"), "borrar").distinct()
+    entries = (suggest_dictionary_entries(spark, base, settings).where("propuesta is not null")
+               .join(flagged, "propuesta", "left")
+               .select(F.col("modelo").alias("modelo_ant"), F.col("propuesta").alias("modelo_nue"), "borrar"))
+
+    def monthly(entries: DataFrame, units: str) -> DataFrame:
+        lines = _window_months(cleaning.silver_lines(decl, entries, settings), settings)
+        return lines.groupBy("producto", "periodo").agg(
+            F.count("*").alias("n_lineas"), F.coalesce(F.sum("unidades"), F.lit(0.0)).alias(units))
+
+    gained = monthly(entries, "ganado")
+    antes = F.coalesce("antes", F.lit(0.0))
+    return (gained.join(monthly(dic, "antes").drop("n_lineas"), ["producto", "periodo"], "left")
+            .select("producto", "periodo", "n_lineas", antes.alias("antes"), (antes + F.col("ganado")).alias("despues")))

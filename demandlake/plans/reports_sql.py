@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the raw-table reports, over the source
 tables registered as views under their own names."""
 
-from demandlake.plans.silver_sql import UNFLAGGED, is_nan, nan_null
+from demandlake.plans.silver_sql import BRAND_MATCH, CLEAN_PRODUCT, SENDER_MATCH, UNFLAGGED, is_nan, nan_null
 
 NUMERIC_COLUMNS = ["nume_serie", "anio", "mes", "partida", "dias_salida", "unidades", "kilos_neto",
                    "fob", "flete", "seguro", "cif", "fob_unitario", "tasa_advalorem", "lote"]
@@ -145,3 +145,32 @@ SELECT remitente, count(*)::BIGINT AS n_aprox,
 FROM declarations WHERE remitente IS NOT NULL
 GROUP BY remitente HAVING count(*) >= 0.02 * (SELECT count(*) FROM declarations)
 """
+
+WINDOW_DAYS = "fech_ingreso >= TIMESTAMP '2016-01-01 00:00:00' AND fech_ingreso < TIMESTAMP '2024-07-01 00:00:00'"
+
+DEMAND_VINTAGES_SQL = f"""
+WITH b AS (
+  SELECT {CLEAN_PRODUCT} AS producto, last_day(fech_ingreso::DATE) AS periodo, lote::BIGINT AS lote,
+         coalesce(sum({nan_null('unidades')}), 0)::DOUBLE AS aporte
+  FROM declarations v JOIN model_dictionary d
+    ON upper(v.modelo_mercaderia) IS NOT DISTINCT FROM upper(d.modelo_ant)
+  WHERE {SENDER_MATCH} AND {BRAND_MATCH} AND borrar IS DISTINCT FROM 'SI' AND modelo_nue IS NOT NULL AND {WINDOW_DAYS}
+  GROUP BY ALL)
+SELECT producto, periodo, lote, (row_number() OVER w)::INT AS revision, aporte, sum(aporte) OVER w AS conocido
+FROM b WINDOW w AS (PARTITION BY producto, periodo ORDER BY lote)
+"""
+
+DICTIONARY_CHANGE_IMPACT_SQL = f"""
+WITH entries AS (
+  SELECT modelo_ant, modelo_nue, borrar, 0 AS nueva FROM model_dictionary
+  UNION ALL
+  SELECT modelo, propuesta, CASE WHEN propuesta IN (
+    SELECT upper(modelo_nue) FROM model_dictionary WHERE borrar = 'SI' AND modelo_nue IS NOT NULL) THEN 'SI' END, 1
+  FROM ({SUGGEST_DICTIONARY_ENTRIES_SQL}) s WHERE propuesta IS NOT NULL)
+SELECT {CLEAN_PRODUCT} AS producto, last_day(fech_ingreso::DATE) AS periodo, sum(nueva)::BIGINT AS n_lineas,
+       coalesce(sum({nan_null('unidades')}) FILTER (WHERE nueva = 0), 0)::DOUBLE AS antes,
+       coalesce(sum({nan_null('unidades')}), 0)::DOUBLE AS despues
+FROM declarations v JOIN entries d ON upper(v.modelo_mercaderia) IS NOT DISTINCT FROM upper(d.modelo_ant)
+WHERE {SENDER_MATCH} AND {BRAND_MATCH} AND borrar IS DISTINCT FROM 'SI' AND modelo_nue IS NOT NULL AND {WINDOW_DAYS}
+GROUP BY ALL HAVING sum(nueva) > 0
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 DECLARATIONS = "declarations"
 DICTIONARY = "model_dictionary"
 SHEET_ROWS = "sheet_rows"
+WORKBOOK_SHEETS = "workbook_sheets"
 
 # Catalog tables written by the pipeline, by layer.
 BRONZE_SALES = "bronze.sales_lines"

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("declarations", "model_dictionary", "sheet_rows")
+TABLES = ("workbook_sheets", "declarations", "model_dictionary", "sheet_rows")
 
 
 def _norm(v):
