@@ -7,7 +7,8 @@ document id, which keeps the matches linear however often a passage repeats.
 Matches of two documents are chained in order with a cost for gaps; a Fenwick
 tree over the other document's positions gives each match its best
 predecessor. Chains are then aligned on the words themselves, through changed
-words and past the outer seeds. What the alignments cover in a document is put
+words and past the outer seeds; where a whole chain has too few equal words,
+its parts are judged by themselves. What the alignments cover in a document is put
 together, and stretches of at least fifty words are reported. Alignments may
 run far past the last common seed, so both texts are compared whole.
 
@@ -33,6 +34,7 @@ SEED_WORDS = 8
 NEIGHBOURS = 12
 MIN_WORDS = 50
 GAP = 30
+JOIN_GAP = 5
 ALIGNED = "doc_id bigint, start int, end int, other_id bigint, other_start int, other_end int, same_words int"
 
 
@@ -125,21 +127,94 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
-def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Align two texts along a chain; both ranges and the number of equal words."""
-    same = 0
+def _equal_words(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each match of a chain, the words that agree from the chain's start to the match's end."""
+    same, counts = 0, []
     at_x, at_y = int(x[0]), int(y[0])
     for next_x, next_y in zip(x.tolist(), y.tolist()):
         if next_x > at_x or next_y > at_y:
             same += _common(a[at_x:max(next_x, at_x)], b[at_y:max(next_y, at_y)])
         same += max(0, min(next_x + SEED_WORDS - at_x, SEED_WORDS))
         at_x, at_y = next_x + SEED_WORDS, next_y + SEED_WORDS
+        counts.append(same)
+    return np.array(counts)
+
+
+def align(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[int, int, int, int, int]:
+    """Align two texts along a chain; both ranges and the number of equal words."""
+    same = int(_equal_words(a, b, x, y)[-1])
+    at_x, at_y = int(x[-1]) + SEED_WORDS, int(y[-1]) + SEED_WORDS
     after, same_after = _extend(a[at_x:], b[at_y:])
     front, same_front = _extend(a[:x[0]][::-1], b[:y[0]][::-1])
     return (int(x[0]) - front, at_x + after, int(y[0]) - front, at_y + after, same + same_after + same_front)
 
 
-def _align_pairs(batches: Iterator[pa.RecordBatch], min_same: float) -> Iterator[pa.RecordBatch]:
+def _gain(a: np.ndarray, b: np.ndarray, min_same: float) -> tuple[int, int]:
+    """The start of two word sequences that lifts a stretch furthest above ``min_same``: its length and equal words."""
+    n = min(len(a), len(b))
+    if not n or not (a[:n] == b[:n]).any():
+        return 0, 0
+    same = np.cumsum(a[:n] == b[:n])
+    above = same - min_same * np.arange(1, n + 1)
+    best = int(above.argmax())
+    return (best + 1, int(same[best])) if above[best] > 0 else (0, 0)
+
+
+def passing_parts(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, min_same: float,
+                  min_words: int = MIN_WORDS, join_gap: int = JOIN_GAP) -> list[tuple[int, int, int, int, int]]:
+    """The parts of a chain that hold enough equal words by themselves, where the whole chain doesn't.
+
+    Every stretch of ``min_words`` from one match to another with a share of
+    ``min_same`` equal words is covered, by as few such stretches as it takes;
+    they may overlap. Shorter stretches may continue in another document, so they are kept too, unless
+    they lie so close to the next match that they would be joined with it again.
+    """
+    same, last = _equal_words(a, b, x, y), len(x) - 1
+    ends = np.stack((x, y)).astype(np.int64) + SEED_WORDS
+    starts = ends - SEED_WORDS
+    after, front = np.zeros((2, last + 1), dtype=np.int64), np.zeros((2, last + 1), dtype=np.int64)
+    for k in range(last):
+        own, other = a[ends[0, k]:starts[0, k + 1]], b[ends[1, k]:starts[1, k + 1]]
+        after[:, k] = _gain(own, other, min_same)
+        front[:, k + 1] = _gain(own[::-1], other[::-1], min_same)
+    own, other = a[ends[0, last]:], b[ends[1, last]:]
+    reach = _extend(own, other)[0]
+    after[:, last] = _gain(own[:reach], other[:reach], min_same)
+    own, other = a[:starts[0, 0]][::-1], b[:starts[1, 0]][::-1]
+    reach = _extend(own, other)[0]
+    front[:, 0] = _gain(own[:reach], other[:reach], min_same)
+    starts, ends = starts - front[0], ends + after[0]
+    until, before = same + after[1], same - SEED_WORDS - front[1]
+    # A stretch passes if, in both documents, its end lies no lower than its start.
+    low, high = before - min_same * starts, until - min_same * ends + 1e-9
+    highest = np.maximum.accumulate(high[:, ::-1], axis=1)[:, ::-1]
+    furthest = np.min([np.searchsorted(-highest[d], -low[d], side="right") - 1 for d in (0, 1)], axis=0)
+    clear = np.concatenate(([True], (starts[:, 1:] - ends[:, :-1] > join_gap).all(axis=0), [True]))
+    long_parts: list[tuple[int, int]] = []
+    short_parts: list[tuple[int, int]] = []
+    for i in range(last + 1):
+        covered = long_parts[-1][1] if long_parts else -1
+        j = int(furthest[i])
+        while j > max(covered, i - 1) and (high[:, j] < low[:, i]).any():
+            j -= 1
+        if j <= max(covered, i - 1):
+            continue
+        if (ends[:, j] - starts[:, i]).max() >= min_words:
+            if len(long_parts) > 1 and i <= long_parts[-2][1]:
+                long_parts.pop()
+            long_parts.append((i, j))
+        elif clear[i] and clear[j + 1] and i > max(covered, short_parts[-1][1] if short_parts else -1):
+            short_parts.append((i, j))
+    free = np.ones(last + 1, dtype=bool)
+    for i, j in long_parts:
+        free[i:j + 1] = False
+    parts = [*long_parts, *((i, j) for i, j in short_parts if free[i:j + 1].all())]
+    return [(int(starts[0, i]), int(ends[0, j]), int(starts[1, i]), int(ends[1, j]), int(until[j] - before[i]))
+            for i, j in parts]
+
+
+def _align_pairs(batches: Iterator[pa.RecordBatch], min_same: float, min_words: int,
+                 join_gap: int) -> Iterator[pa.RecordBatch]:
     for batch in small_slices(batches):
         sides = []
         for column in ("text", "other_text"):
@@ -154,16 +229,19 @@ def _align_pairs(batches: Iterator[pa.RecordBatch], min_same: float) -> Iterator
             x, y = x[order], y[order]
             own, other = a[a_first[i]:a_first[i + 1]], b[b_first[i]:b_first[i + 1]]
             for chain in best_chains(x, y):
-                start, end, other_start, other_end, same = align(own, other, x[chain], y[chain])
-                if same >= min_same * max(end - start, other_end - other_start):
-                    rows.append((doc_id, start, end, other_id, other_start, other_end, same))
+                parts = [align(own, other, x[chain], y[chain])]
+                start, end, other_start, other_end, same = parts[0]
+                if same < min_same * max(end - start, other_end - other_start):
+                    parts = passing_parts(own, other, x[chain], y[chain], min_same, min_words, join_gap)
+                rows += [(doc_id, *part[:2], other_id, *part[2:]) for part in parts]
         if rows:
             types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[
                 "doc_id", "start", "end", "other_id", "other_start", "other_end", "same_words"])
 
 
-def aligned_passages(docs: DataFrame, min_same: float = 0.8) -> DataFrame:
+def aligned_passages(docs: DataFrame, min_same: float = 0.8, min_words: int = MIN_WORDS,
+                     join_gap: int = JOIN_GAP) -> DataFrame:
     """Fuzzy matches of each document with the first documents that hold its seeds.
 
     All texts are shuffled once, to the pairs that ask for them; after that only
@@ -187,10 +265,10 @@ def aligned_passages(docs: DataFrame, min_same: float = 0.8) -> DataFrame:
         F.first("matches", ignorenulls=True).alias("matches"),
         F.first(F.expr("if(text_id = doc_id, text, null)"), ignorenulls=True).alias("text"),
         F.first(F.expr("if(text_id = other_id, text, null)"), ignorenulls=True).alias("other_text"))
-    return pairs.mapInArrow(lambda b: _align_pairs(b, min_same), ALIGNED)
+    return pairs.mapInArrow(lambda b: _align_pairs(b, min_same, min_words, join_gap), ALIGNED)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, join_gap: int = 5) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, join_gap: int = JOIN_GAP) -> DataFrame:
     """One row per document and stretch of repeated text: its word range and one document that has it too.
 
     ``original`` is true where no document with a smaller id holds the passage.
@@ -198,7 +276,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, join_gap: int
     words lie between them, so a passage is found even if its halves first
     occur in different documents.
     """
-    aligned = materialize(aligned_passages(docs))
+    aligned = materialize(aligned_passages(docs, min_words=min_words, join_gap=join_gap))
     copies = aligned.select("doc_id", "start", "end", "other_id", F.lit(False).alias("original"))
     # Thousands of copies of one passage point at few ranges of its first document.
     originals = aligned.groupBy(F.col("other_id").alias("doc_id"), F.col("other_start").alias("start"),

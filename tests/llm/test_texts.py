@@ -64,6 +64,37 @@ def test_passages_are_found_and_clean_texts_left_alone(spark):
     assert {r.doc_id for r in passages.repeated_passages(frame(spark, texts)).collect()} == planted
 
 
+def test_shared_paragraphs_between_own_words_are_kept(spark):
+    rng = random.Random(4)
+
+    def fresh(n):
+        return [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+
+    texts, want = [], set()
+    for pair in range(0, 40, 2):
+        first, second = fresh(100), fresh(100)
+        for _ in range(6):
+            paragraph = fresh(52)
+            want |= {(pair + 1, len(second) + k) for k in range(52)}
+            first += paragraph + fresh(18)
+            second += paragraph + fresh(18)
+        texts += [" ".join(first + fresh(100)), " ".join(second + fresh(100))]
+    found = passages.repeated_passages(frame(spark, texts)).filter("not original").collect()
+    assert want <= {(r.doc_id, k) for r in found for k in range(r.start_word, r.end_word)}
+
+
+def test_parts_below_the_share_are_not_joined_again():
+    x = np.arange(0, 400, 13)
+    own, other = np.arange(420), np.arange(420) + 1000
+    for at in x:
+        other[at:at + 8] = own[at:at + 8]
+    assert passages.passing_parts(own, other, x, x, 0.8) == []
+    other[130:190] = own[130:190]
+    parts = passages.passing_parts(own, other, x, x, 0.8)
+    assert set(range(130, 190)) <= {k for start, end, *_ in parts for k in range(start, end)}
+    assert all(same >= 0.8 * (end - start) for start, end, *_, same in parts)
+
+
 def test_token_counts_are_greedy(spark):
     pieces = set(read_vocabulary(default_vocabulary())[0])
 
