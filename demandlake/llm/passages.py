@@ -4,9 +4,9 @@ Seeds are hashes of eight words in a row. Of every twelve neighbouring seeds
 the one with the smallest hash is kept, so two texts that share 19 words in a
 row always share a seed. All occurrences of a seed lead to its first one, by
 document id, which keeps the matches linear however often a passage repeats.
-Matches of two documents are chained in order with a cost for gaps; a Fenwick
-tree over the other document's positions gives each match its best
-predecessor. Chains are then aligned on the words themselves, through changed
+Matches of two documents are chained in order with a cost for gaps; each match
+follows the best one shortly before it in both documents. As a place in a
+document has one match at most, there are few to compare. Chains are then aligned on the words themselves, through changed
 words and past the outer seeds; where a whole chain has too few equal words,
 its parts are judged by themselves. What the alignments cover in a document is put
 together, and stretches of at least fifty words are reported. Alignments may
@@ -68,32 +68,23 @@ def best_chains(x: np.ndarray, y: np.ndarray, gap_cost: float = 0.2) -> list[np.
     """Chains of matches that rise in both documents, as positions in the input, best first.
 
     ``x`` is in order. A chain gains a seed's words per match and pays for the
-    words it skips in either document. As that cost adds up, a match's best
-    predecessor is a prefix maximum, which the Fenwick tree keeps over ``y``.
-    Chains are cut where more than ``GAP`` words lie between two matches.
+    words it skips in either document. At most ``GAP`` words may lie between two
+    matches, so each is compared with the few before it within that reach.
     """
-    rank = np.unique(y, return_inverse=True)[1] + 1
-    size = int(rank.max())
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
-    score, before = [0.0] * len(x), [-1] * len(x)
-    xs, ys, ranks = x.tolist(), y.tolist(), rank.tolist()
+    reach = GAP + SEED_WORDS
+    score, before = [float(SEED_WORDS)] * len(x), [-1] * len(x)
+    xs, ys = x.tolist(), y.tolist()
+    first = 0
     for i in range(len(xs)):
-        reach = gap_cost * (xs[i] + ys[i])
-        at, best = ranks[i] - 1, (-np.inf, -1)
-        while at > 0:
-            if tree[at] > best:
-                best = tree[at]
-            at &= at - 1
-        score[i] = SEED_WORDS
-        j = best[1]
-        if j >= 0 and best[0] - reach > 0 and xs[i] - xs[j] <= GAP + SEED_WORDS and ys[i] - ys[j] <= GAP + SEED_WORDS:
-            score[i] += best[0] - reach
-            before[i] = j
-        entry, at = (score[i] + reach, i), ranks[i]
-        while at <= size:
-            if entry > tree[at]:
-                tree[at] = entry
-            at += at & -at
+        while xs[i] - xs[first] > reach:
+            first += 1
+        best = 0.0
+        for j in range(i - 1, first - 1, -1):
+            if 0 < ys[i] - ys[j] <= reach:
+                gain = score[j] - gap_cost * (xs[i] - xs[j] + ys[i] - ys[j])
+                if gain > best:
+                    best, before[i] = gain, j
+        score[i] += best
     chains, used = [], [False] * len(xs)
     for i in sorted(range(len(xs)), key=lambda i: -score[i]):
         chain = []

@@ -83,6 +83,14 @@ def test_shared_paragraphs_between_own_words_are_kept(spark):
     assert want <= {(r.doc_id, k) for r in found for k in range(r.start_word, r.end_word)}
 
 
+def test_a_long_match_does_not_hide_later_ones():
+    long, later = np.arange(0, 1000, 6), np.arange(1100, 1180, 13)
+    x = np.concatenate((long, later))
+    y = np.concatenate((long, later + np.arange(len(later))))
+    assert [c.tolist() for c in passages.best_chains(x, y)] == [
+        list(range(len(long))), list(range(len(long), len(x)))]
+
+
 def test_parts_below_the_share_are_not_joined_again():
     x = np.arange(0, 400, 13)
     own, other = np.arange(420), np.arange(420) + 1000
