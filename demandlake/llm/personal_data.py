@@ -9,7 +9,8 @@ documents of a batch settles the labels.
 
 The model is trained piece by piece on the patterns' own finds in the whole
 collection: label frequencies by word shape, and label pairs of neighbours and
-of repeated words. These counts, a few hundred rows, are all the driver sees.
+of repeated words. Word shapes without a find share a fixed number of counters,
+so what the driver sees doesn't grow with the collection.
 
 Defined cases: a null or empty text has no spans; the patterns' spans always
 stay, and an added span never overlaps one; a repeated word links only to its
@@ -20,6 +21,7 @@ result.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -33,6 +35,7 @@ from demandlake.shipping import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "doc_id bigint, spans array<struct<kind: string, start: int, end: int, added: boolean>>"
+CLEAN_COUNTERS = 1 << 16
 COUNTS = "factor string, value string, label int, n bigint"
 
 # The part before the at sign is looked up backwards, which keeps long words linear.
@@ -127,21 +130,34 @@ class Chains:
 
 
 class SkipChainModel:
-    """Potentials from counts, smoothed; label 0 is no personal data."""
+    """Potentials from counts, smoothed; label 0 is no personal data.
+
+    A shape without a find starts at a chance of 1 % for each kind, which falls
+    the more often the shape was seen. Rare shapes stay open to what their
+    repeated mentions say; common ones, such as dates and prices, don't.
+    """
 
     def __init__(self, counts: list[tuple[str, str, int, int]]) -> None:
         size = len(KINDS) + 1
         pairs, shapes = np.ones((2, size, size)), {}
+        self.clean = np.zeros(CLEAN_COUNTERS)
         for factor, value, label, n in counts:
             if factor == "shape":
                 shapes.setdefault(value, np.full(size, 0.05))[label] += n
+            elif factor == "clean":
+                self.clean[int(value)] += n
             else:
                 pairs[int(factor == "skip"), int(value), label] += n
         joint = pairs / pairs.sum(axis=(1, 2), keepdims=True)
         alone = joint.sum(axis=2, keepdims=True) * joint.sum(axis=1, keepdims=True)
         self.pair = np.log(joint / alone)
         self.shape = {value: np.log(n / n.sum()) for value, n in shapes.items()}
-        self.unknown = np.log(np.array([0.96] + [0.01] * len(KINDS)))
+
+    def shape_potential(self, value: str) -> np.ndarray:
+        if value in self.shape:
+            return self.shape[value]
+        n = np.array([4.8 + self.clean[zlib.crc32(value.encode()) % CLEAN_COUNTERS]] + [0.05] * len(KINDS))
+        return np.log(n / n.sum())
 
     def labels(self, chains: Chains, rounds: int = 50) -> np.ndarray:
         """The likeliest label of each node by damped loopy message passing.
@@ -151,7 +167,8 @@ class SkipChainModel:
         """
         if not chains.doc:
             return np.zeros(0, dtype=np.int64)
-        local = np.array([self.shape.get(s, self.unknown) for s in chains.shape])
+        potentials = {s: self.shape_potential(s) for s in set(chains.shape)}
+        local = np.array([potentials[s] for s in chains.shape])
         given = np.array(chains.label)
         local[given > 0] = -30.0
         local[given > 0, given[given > 0]] = 0.0
@@ -198,7 +215,7 @@ def _marked_texts(batch: pa.RecordBatch) -> list[tuple[int, str]]:
 
 
 def train(docs: DataFrame) -> SkipChainModel:
-    """Count what the patterns find in all documents; shapes that never hold personal data need no entry."""
+    """Count what the patterns find in all documents; shapes that never hold personal data share counters."""
     ship_package(docs.sparkSession)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +228,12 @@ def train(docs: DataFrame) -> SkipChainModel:
 
     counts = docs.select("text").mapInArrow(counted, COUNTS).groupBy("factor", "value").agg(
         *[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(str(k)) for k in range(len(KINDS) + 1)])
-    known = counts.filter(" + ".join(f"`{k + 1}`" for k in range(len(KINDS))) + " > 0 or factor <> 'shape'")
+    clean = F.expr(" + ".join(f"`{k + 1}`" for k in range(len(KINDS))) + " = 0 and factor = 'shape'")
+    counter = (F.crc32(F.col("value").cast("binary")) % CLEAN_COUNTERS).cast("string")
+    labels = [str(k) for k in range(len(KINDS) + 1)]
+    known = counts.select(F.when(clean, "clean").otherwise(F.col("factor")).alias("factor"),
+                          F.when(clean, counter).otherwise(F.col("value")).alias("value"), *labels)
+    known = known.groupBy("factor", "value").agg(*[F.sum(k).alias(k) for k in labels])
     return SkipChainModel([(r[0], r[1], k, n) for r in known.collect() for k, n in enumerate(r[2:]) if n])
 
 

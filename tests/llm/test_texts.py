@@ -186,6 +186,18 @@ def test_personal_data_patterns_and_repeated_mentions(spark):
     assert not any(got[i] for i in range(3, len(texts)))
 
 
+def test_numbers_beside_a_phone_number_stay_clean(spark):
+    # Made-up contact data.
+    texts = [f"on 2024-05-{i % 28 + 1:02} 12:{i % 60:02} for $19.{i % 90 + 10} each, so from "
+             f"2024-05-{i % 28 + 1:02} for $19.{i % 90 + 10} each" for i in range(2000)]
+    texts += [f"call +1 (988) 555-{i} or again +1 (988) 555-{i} now" for i in range(2000, 2040)]
+    texts += ["call +1 (988) 555-9485 $19.99 12:30 now", "call +1 (988) 555-9486 before 12:30 or just #5559486# again"]
+    docs = frame(spark, texts)
+    rows = personal_data.find_personal_data(docs, personal_data.train(docs)).collect()
+    added = {(r.doc_id, texts[r.doc_id][s.start:s.end]) for r in rows for s in r.spans if s.added}
+    assert added == {(len(texts) - 1, "#5559486#")}
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ODD).limit(0)
     assert near_dedup.near_copies(docs).count() == 0
