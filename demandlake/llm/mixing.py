@@ -14,7 +14,8 @@ names a weight for each, and the tree keeps one array entry per source.
 
 Defined cases: a null text has no words; a null source is a source of its own;
 documents without words are never drawn; an empty table gives an empty mix;
-repeated rows of one id are drawn together.
+repeated rows of one id are drawn together, but where whole rows are mixed,
+each is drawn by itself, whether its id is missing, shared or its own.
 """
 
 from __future__ import annotations
@@ -190,9 +191,20 @@ def repeating_weights(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -
 
 
 def mixed_documents(docs: DataFrame, **options: float) -> DataFrame:
-    """Mix whole rows: each document as often as it is drawn, shuffled within its shard."""
-    sizes = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    """Mix whole rows: each as often as it is drawn, shuffled within its shard.
+
+    The draw goes by a row's content and its number among equal rows, so it
+    doesn't depend on how the rows are partitioned.
+    """
+    # Written out, as the ids of rows would change if they were computed again.
+    rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")))
+    sizes = rows.select("row_id", "row.source", word_count(F.col("row.text")).alias("size"),
+                        F.xxhash64("row.doc_id", "row.source", "row.text").alias("content"))
+    number = F.row_number().over(Window.partitionBy("content").orderBy("row_id"))
+    sizes = materialize(sizes.select(F.struct("content", number.alias("number")).alias("doc_id"),
+                                     "row_id", "source", "size"))
     mix = mix_sources(sizes, repeating_weights(sizes), **options)
-    drawn = mix.select(F.col("doc_id").alias("drawn_id"), "shard", "position")
-    rows = docs.dropDuplicates(["doc_id"]).join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id")))
-    return rows.repartition("shard").sortWithinPartitions("shard", "position").select(*[f"`{c}`" for c in docs.columns])
+    drawn = mix.select(F.col("doc_id").alias("drawn"), "shard", "position")
+    places = sizes.select("doc_id", F.col("row_id").alias("drawn_id")).join(drawn, F.col("doc_id") == F.col("drawn"))
+    mixed = rows.join(places.select("drawn_id", "shard", "position"), F.col("row_id") == F.col("drawn_id"))
+    return mixed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")

@@ -130,3 +130,10 @@ def test_mixed_documents_keep_columns(docs):
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.count() > 0
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_with_missing_or_shared_ids_are_mixed_one_by_one(spark):
+    rows = [(None if i % 2 else 7, f"text {i}", "a", 0, "") for i in range(60)] + [(8, "same", "a", 0, "")] * 3
+    mixed = Counter(r.text for r in mixing.mixed_documents(spark.createDataFrame(rows, DOCS).repartition(3)).collect())
+    assert set(mixed) == {r[1] for r in rows}
+    assert mixed.pop("same") in range(3, 7) and set(mixed.values()) <= {1, 2}
