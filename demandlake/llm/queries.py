@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import chat, exact_dedup, mixing, near_dedup, packing, passages, personal_data, quality, token_counts, toxicity
+from demandlake.llm import (
+    chat, collocations, exact_dedup, mixing, near_dedup, packing, page_text, passages, personal_data, quality, token_counts,
+    toxicity, whitening)
 from demandlake.llm.vocabulary import default_vocabulary
 from demandlake.shipping import ship_package
 from demandlake.sources.tables import materialize, read_table
@@ -108,3 +110,31 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stretches of fifty words and more that documents share, small changes included."""
     return passages.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, quantised to whole numbers first."""
+    rows = whitening.finite_vectors(read_table(spark, base_dir, "embeddings"), "embedding").select(
+        "vec_id", F.expr("transform(embedding, c -> floor(1024 * double(c)) + 100000)").alias("vector"))
+    fit = whitening.fit_whitening(rows)
+    sums = ", ".join(f"{s}L" for s in fit.sums)
+    # Exact, as the products may pass 64 bits.
+    deviation = F.expr(f"aggregate(zip_with(vector, array({sums}), (x, s) -> cast({fit.count}L * x - s as decimal(19, 0))), "
+                       "cast(0 as decimal(38, 0)), (a, d) -> cast(a + d * d as decimal(38, 0)))")
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    parts = whitening.whiten(rows, fit).select("vec_id", deviation.cast("long").alias("deviation"),
+                                               F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(whitening.identity_error(rows, fit)).alias("identity_error"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = page_text.extract_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words with ten occurrences or more."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
