@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from demandlake.sources.tables import materialize
 
 
+SHARES = 64
+
+
 def _to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Connect neighbours of each node to the smallest node among them.
 
     Both ways, only a node's larger neighbours move (large star); else all its
-    smaller neighbours and the node itself do (small star).
+    smaller neighbours and the node itself do (small star). A node's edges are
+    dealt over shares, so that no task gets all neighbours of a hub; each share
+    is told the smallest of all.
     """
     if both_ways:
         edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+    edges = edges.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(SHARES)))
+    shares = edges.groupBy("a", "share").agg(F.min("b").alias("least"))
+    smallest = shares.groupBy(F.col("a").alias("node")).agg(F.min("least").alias("least"))
+    told = shares.select("a", "share").join(smallest, F.col("a") == F.col("node")).drop("a")
+    moving = edges.filter("b > a") if both_ways else edges
+    met = moving.join(told, (F.col("a") == F.col("node")) & (moving["share"] == told["share"]))
     if both_ways:
-        moved = edges.filter("b > a").join(smallest, F.col("a") == F.col("node")).select(
-            F.col("b").alias("a"), F.least("node", "least").alias("b"))
+        moved = met.select(F.col("b").alias("a"), F.least("node", "least").alias("b"))
     else:
-        moved = edges.join(smallest, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+        moved = met.select(F.col("b").alias("a"), F.col("least").alias("b"))
         moved = moved.filter("a <> b").union(smallest)
     return moved.distinct()
 
