@@ -7,7 +7,10 @@ later, by the join or count that the filter saves from most rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +32,9 @@ def may_hold(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """For each key (64-bit, signed), whether it may be one of the filter's."""
     at = keys.astype(np.int64, copy=False) % (len(filled) * 8)
     return (filled[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
+def known_rows(batches: Iterator[pa.RecordBatch], column: str, filled: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Only rows whose key may be one of the filter's."""
+    for batch in batches:
+        yield batch.filter(pa.array(may_hold(filled, batch.column(column).to_numpy(zero_copy_only=False))))

@@ -1,20 +1,25 @@
 """Repeated passages by collinear chaining of shared word seeds.
 
-Seeds are hashes of eight words in a row. Of every twelve neighbouring seeds
-the one with the smallest hash is kept, so two texts that share 19 words in a
-row always share a seed. All occurrences of a seed lead to its first one, by
-document id, which keeps the matches linear however often a passage repeats.
-Matches of two documents are chained in order with a cost for gaps; each match
-follows the best one shortly before it in both documents. As a place in a
-document has one match at most, there are few to compare. Chains are then aligned on the words themselves, through changed
-words and past the outer seeds; where a whole chain has too few equal words,
-its parts are judged by themselves. What the alignments cover in a document is put
-together, and stretches of at least fifty words are reported. Alignments may
-run far past the last common seed, so both texts are compared whole.
-
-Defined cases: a null or empty text, or one of fewer than eight words, has no
+Seeds are hashes of six words in a row; those whose hash is divisible by four
+are kept, and of every forty neighbouring seeds the smallest, so that long exact
+passages always share one and changed ones nearly always do. Each occurrence of
+a seed leads to an earlier one, by document id: inside a slice of texts to the
+slice's first, and from there to the first of all. So a seed in very many
+documents is folded before it is shuffled, and matches grow with the texts only.
+
+Matches of two documents are chained in order with a cost for gaps, where a
+Fenwick tree finds the best predecessor within reach. Chains are then aligned on
+the words themselves, through changed words and past the outer seeds; where a
+whole chain has too few equal words, its parts are judged by themselves. Only
+the words around a chain are sent to be aligned; an alignment that reaches the
+edge of them is repeated with more. What the alignments cover in a document is
+put together, and stretches of at least fifty words are reported.
+
+Defined cases: a null or empty text, or one of fewer than six words, has no
 passage; passages repeated inside one document alone don't count; a document
-that repeats as a whole is one passage; an empty table gives an empty result.
+that repeats as a whole is one passage; rows that share an id are told apart by
+their texts, and rows without an id count as those with the largest; rows equal
+in id and text are one document; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -23,68 +28,156 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlake.llm.bit_filter import bit_filter, known_rows
 from demandlake.llm.words import find_words, shingle_hashes, small_slices, word_hashes
 from demandlake.shipping import ship_package
 from demandlake.sources.tables import materialize
 
-SEED_WORDS = 8
-NEIGHBOURS = 12
+SEED_WORDS = 6
+SAMPLE = 4
+NEIGHBOURS = 40
 MIN_WORDS = 50
+MIN_PART = 15
 GAP = 30
 JOIN_GAP = 5
-ALIGNED = "doc_id bigint, start int, end int, other_id bigint, other_start int, other_end int, same_words int"
+STEP = 64
+NO_ID = (1 << 63) - 1
+
+# A document is named by its id and a checksum of its text.
+MATCH = "seed bigint, id bigint, tie int, place int, other_id bigint, other_tie int, other_place int"
+CHAIN = "id bigint, tie int, other_id bigint, other_tie int, x array<int>, y array<int>"
+ALIGNED = ("id bigint, tie int, start int, end int, other_id bigint, other_tie int, other_start int, other_end int, "
+           "same_words int, x array<int>, y array<int>")
+
+
+def _chosen_seeds(seeds: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which seeds are kept: a fixed share of all, and the smallest of each window of neighbours in a text."""
+    chosen = (seeds >> np.uint64(20)) % np.uint64(SAMPLE) == 0
+    if len(seeds) >= NEIGHBOURS:
+        windows = np.lib.stride_tricks.sliding_window_view(seeds, NEIGHBOURS)
+        smallest = np.arange(len(windows)) + windows.argmin(axis=1)
+        chosen[smallest[doc[:len(windows)] == doc[NEIGHBOURS - 1:]]] = True
+    return chosen
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's seeds that are the smallest of some window of neighbours."""
+    """Each slice's first occurrence of every seed, and its later ones matched with the first."""
     for batch in small_slices(batches):
         words = find_words(batch.column("text"))
         runs = shingle_hashes(word_hashes(words), SEED_WORDS)
-        inside = words.doc[:len(runs)] == words.doc[SEED_WORDS - 1:] if len(runs) else np.zeros(0, dtype=bool)
-        at = np.flatnonzero(inside)
-        seeds, doc = runs[at], words.doc[at]
-        chosen = np.zeros(len(seeds), dtype=bool)
-        if len(seeds):
-            # Windows end with the text: a text with fewer seeds than a window keeps its smallest.
-            first = np.searchsorted(doc, np.arange(batch.num_rows + 1))
-            padded = np.concatenate((seeds, np.full(NEIGHBOURS, np.iinfo(np.uint64).max, dtype=np.uint64)))
-            windows = np.lib.stride_tricks.sliding_window_view(padded, NEIGHBOURS)[:len(seeds)]
-            smallest = np.arange(len(seeds)) + windows.argmin(axis=1)
-            whole = np.arange(len(seeds)) + NEIGHBOURS <= first[doc + 1]
-            chosen[smallest[whole]] = True
-            short = np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < NEIGHBOURS))
-            for d in short:
-                chosen[first[d] + seeds[first[d]:first[d + 1]].argmin()] = True
-        place = at - words.first_of_doc()[doc]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(seeds[chosen].view(np.int64)), batch.column("doc_id").take(pa.array(doc[chosen])),
-            pa.array(place[chosen].astype(np.int32))], names=["seed", "doc_id", "place"])
+        at = np.flatnonzero(words.doc[:len(runs)] == words.doc[SEED_WORDS - 1:]) if len(runs) else np.zeros(0, dtype=np.int64)
+        at = at[_chosen_seeds(runs[at], words.doc[at])]
+        doc = words.doc[at]
+        ids, ties = (batch.column(c).to_numpy()[doc] for c in ("id", "tie"))
+        seeds, places = runs[at].view(np.int64), at - words.first_of_doc()[doc]
+        order = np.lexsort((places, ties, ids, seeds))
+        seeds, ids, ties, places = seeds[order], ids[order], ties[order], places[order].astype(np.int32)
+        yield _with_firsts(seeds, ids, ties, places, _first_places(seeds))
+
+
+def _first_places(seeds: np.ndarray) -> np.ndarray:
+    """For each of the sorted seeds, where its run of equal ones starts."""
+    starts = np.concatenate(([True], seeds[1:] != seeds[:-1])) if len(seeds) else np.zeros(0, dtype=bool)
+    return np.maximum.accumulate(np.where(starts, np.arange(len(seeds)), 0)) if len(seeds) else np.zeros(0, dtype=np.int64)
+
+
+def _with_firsts(seeds: np.ndarray, ids: np.ndarray, ties: np.ndarray, places: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+    """Rows with the first occurrence beside each later one; those in the first's own document are left out."""
+    alone = first == np.arange(len(seeds))
+    kept = alone | (ids != ids[first]) | (ties != ties[first])
+    others = [pa.array(c[first][kept], mask=alone[kept]) for c in (ids, ties, places)]
+    return pa.RecordBatch.from_arrays([*[pa.array(c[kept]) for c in (seeds, ids, ties, places)], *others],
+                                      names=["seed", "id", "tie", "place", "other_id", "other_tie", "other_place"])
+
+
+def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match the firsts of all slices, which come in order, with the first of all; pass other matches on."""
+    last: list[np.ndarray] | None = None
+    for batch in batches:
+        is_first = batch.column("other_id").is_null()
+        yield batch.filter(pa.compute.invert(is_first))
+        firsts = batch.filter(is_first)
+        columns = [firsts.column(c).to_numpy() for c in ("seed", "id", "tie", "place")]
+        if last is not None:
+            columns = [np.concatenate((a, b)) for a, b in zip(last, columns)]
+        if len(columns[0]):
+            first = _first_places(columns[0])
+            matched = _with_firsts(*columns, first)
+            yield matched.filter(matched.column("other_id").is_valid())
+            last = [c[first[-1]:first[-1] + 1] for c in columns]
+
+
+class _WithinReach:
+    """The best entries by place, for the ``reach`` places before a given one.
+
+    Places fall into strips as long as the reach. Such a range is then the end
+    of one strip and the start of the next: each strip keeps a Fenwick tree of
+    its starts and one of its ends.
+    """
+
+    def __init__(self, reach: int) -> None:
+        self.reach = reach
+        self.strips: dict[int, tuple[list, list]] = {}
+
+    def add(self, place: int, entry: tuple[float, int]) -> None:
+        strip, at = divmod(place, self.reach)
+        if strip not in self.strips:
+            self.strips[strip] = ([(0.0, -1)] * (self.reach + 1), [(0.0, -1)] * (self.reach + 1))
+        for tree, i in zip(self.strips[strip], (at + 1, self.reach - at)):
+            while i <= self.reach:
+                if entry > tree[i]:
+                    tree[i] = entry
+                i += i & -i
+
+    def best(self, place: int) -> tuple[float, int]:
+        strip, at = divmod(place, self.reach)
+        found = (0.0, -1)
+        for trees, side, i in ((self.strips.get(strip), 0, at), (self.strips.get(strip - 1), 1, self.reach - at)):
+            while trees and i:
+                found = max(found, trees[side][i])
+                i -= i & -i
+        return found
 
 
 def best_chains(x: np.ndarray, y: np.ndarray, gap_cost: float = 0.2) -> list[np.ndarray]:
     """Chains of matches that rise in both documents, as positions in the input, best first.
 
-    ``x`` is in order. A chain gains a seed's words per match and pays for the
-    words it skips in either document. At most ``GAP`` words may lie between two
-    matches, so each is compared with the few before it within that reach.
+    ``x`` is in order, falling in ``y`` where it repeats. A chain gains a seed's
+    words per match and pays for the words it skips in either document. At most
+    ``GAP`` words may lie between two matches. The first document is cut into
+    strips too: predecessors lie in a match's own strip, which fills up from the
+    left, or in the one before, whose scores are final and which is gone through
+    from the right.
     """
+    if len(x) == 1:
+        return [np.zeros(1, dtype=np.int64)]
     reach = GAP + SEED_WORDS
-    score, before = [float(SEED_WORDS)] * len(x), [-1] * len(x)
     xs, ys = x.tolist(), y.tolist()
-    first = 0
-    for i in range(len(xs)):
-        while xs[i] - xs[first] > reach:
-            first += 1
-        best = 0.0
-        for j in range(i - 1, first - 1, -1):
-            if 0 < ys[i] - ys[j] <= reach:
-                gain = score[j] - gap_cost * (xs[i] - xs[j] + ys[i] - ys[j])
-                if gain > best:
-                    best, before[i] = gain, j
-        score[i] += best
+    score, before = [float(SEED_WORDS)] * len(xs), [-1] * len(xs)
+    cuts = np.searchsorted(x, np.arange(x[0] // reach, x[-1] // reach + 2) * reach).tolist()
+
+    def entry(j: int) -> tuple[float, int]:
+        return score[j] + gap_cost * (xs[j] + ys[j]), j
+
+    previous = 0
+    for low, high in zip(cuts, cuts[1:]):
+        behind, own = _WithinReach(reach), _WithinReach(reach)
+        from_behind, j = {}, low - 1
+        for i in range(high - 1, low - 1, -1):
+            while j >= previous and xs[j] >= xs[i] - reach:
+                behind.add(ys[j], entry(j))
+                j -= 1
+            from_behind[i] = behind.best(ys[i])
+        for i in range(low, high):
+            value, j = max(from_behind[i], own.best(ys[i]))
+            gain = value - gap_cost * (xs[i] + ys[i])
+            if j >= 0 and gain > 0:
+                score[i], before[i] = score[i] + gain, j
+            own.add(ys[i], entry(i))
+        previous = low
     chains, used = [], [False] * len(xs)
     for i in sorted(range(len(xs)), key=lambda i: -score[i]):
         chain = []
@@ -97,6 +190,22 @@ def best_chains(x: np.ndarray, y: np.ndarray, gap_cost: float = 0.2) -> list[np.
     return chains
 
 
+def _chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        taken, xs, ys = [], [], []
+        for i, matches in enumerate(batch.column("matches")):
+            x, y = (matches.values.field(k).to_numpy() for k in (0, 1))
+            order = np.lexsort((-y, x))
+            x, y = x[order], y[order]
+            for chain in best_chains(x, y):
+                taken.append(i)
+                xs.append(x[chain])
+                ys.append(y[chain])
+        pairs = batch.select(["id", "tie", "other_id", "other_tie"]).take(pa.array(taken, pa.int64()))
+        places = [pa.array(c, pa.list_(pa.int32())) for c in (xs, ys)]
+        yield pa.RecordBatch.from_arrays([*pairs.columns, *places], names=["id", "tie", "other_id", "other_tie", "x", "y"])
+
+
 def _extend(a: np.ndarray, b: np.ndarray, drop: int = 4) -> tuple[int, int]:
     """How far two word sequences stay alike from their start, and how many words agree until there."""
     n = min(len(a), len(b))
@@ -204,81 +313,126 @@ def passing_parts(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, mi
             for i, j in parts]
 
 
-def _align_pairs(batches: Iterator[pa.RecordBatch], min_same: float, min_words: int,
-                 join_gap: int) -> Iterator[pa.RecordBatch]:
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ranges of words that are asked for, two bytes a word, and whether they reach the end of the text.
+
+    Two different words look alike once in 65,536 times, which can't tip the
+    balance of a passage.
+    """
     for batch in small_slices(batches):
-        sides = []
-        for column in ("text", "other_text"):
-            words = find_words(batch.column(column))
-            sides.append((word_hashes(words), words.first_of_doc()))
-        (a, a_first), (b, b_first) = sides
+        words = find_words(batch.column("text"))
+        codes, first = (word_hashes(words) >> np.uint64(48)).astype("<u2"), words.first_of_doc()
         rows = []
-        for i, (doc_id, other_id, matches) in enumerate(zip(
-                batch.column("doc_id").to_pylist(), batch.column("other_id").to_pylist(), batch.column("matches"))):
-            x, y = (matches.values.field(k).to_numpy() for k in (0, 1))
-            order = np.lexsort((-y, x))
-            x, y = x[order], y[order]
-            own, other = a[a_first[i]:a_first[i + 1]], b[b_first[i]:b_first[i + 1]]
-            for chain in best_chains(x, y):
-                parts = [align(own, other, x[chain], y[chain])]
-                start, end, other_start, other_end, same = parts[0]
-                if same < min_same * max(end - start, other_end - other_start):
-                    parts = passing_parts(own, other, x[chain], y[chain], min_same, min_words, join_gap)
-                rows += [(doc_id, *part[:2], other_id, *part[2:]) for part in parts]
+        for i, ranges in enumerate(batch.column("ranges").to_pylist()):
+            own = codes[first[i]:first[i + 1]]
+            rows += [(i, r["low"], r["high"], own[r["low"]:r["high"]].tobytes(), r["high"] >= len(own)) for r in ranges]
         if rows:
-            types = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[
-                "doc_id", "start", "end", "other_id", "other_start", "other_end", "same_words"])
-
+            taken, *columns = zip(*rows)
+            ids = batch.select(["id", "tie"]).take(pa.array(taken))
+            types = (pa.int32(), pa.int32(), pa.binary(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([*ids.columns, *[pa.array(c, t) for c, t in zip(columns, types)]],
+                                             names=["id", "tie", "low", "high", "codes", "to_end"])
 
-def aligned_passages(docs: DataFrame, min_same: float = 0.8, min_words: int = MIN_WORDS,
-                     join_gap: int = JOIN_GAP) -> DataFrame:
-    """Fuzzy matches of each document with the first documents that hold its seeds.
 
-    All texts are shuffled once, to the pairs that ask for them; after that only
-    the texts of pairs travel.
-    """
-    ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
-    seeds = docs.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int")
-    # Written out, so that the join below reads plain shuffles and Spark can split a very frequent seed.
-    firsts = materialize(seeds.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
-        .filter("last_id > first.doc_id").select("seed", "first"))
-    matches = materialize(seeds.join(firsts, "seed").filter("doc_id > first.doc_id").groupBy(
-        "doc_id", F.col("first.doc_id").alias("other_id")).agg(
-        F.collect_list(F.struct("place", F.col("first.place").alias("other_place"))).alias("matches")))
-    own = matches.select(F.col("doc_id").alias("text_id"), "doc_id", "other_id", "matches")
-    other = matches.select(F.col("other_id").alias("text_id"), "doc_id", "other_id",
-                           F.lit(None).cast(matches.schema["matches"].dataType).alias("matches"))
-    sides = docs.withColumnRenamed("doc_id", "text_id").join(own.union(other), "text_id")
-    pairs = sides.groupBy("doc_id", "other_id").agg(
-        F.first("matches", ignorenulls=True).alias("matches"),
-        F.first(F.expr("if(text_id = doc_id, text, null)"), ignorenulls=True).alias("text"),
-        F.first(F.expr("if(text_id = other_id, text, null)"), ignorenulls=True).alias("other_text"))
-    return pairs.mapInArrow(lambda b: _align_pairs(b, min_same, min_words, join_gap), ALIGNED)
+def _align_chains(batches: Iterator[pa.RecordBatch], min_same: float, min_words: int, join_gap: int) -> Iterator[pa.RecordBatch]:
+    """Align chains on the words around them; a chain whose alignment is cut off there comes back as it was."""
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            own, other = (np.frombuffer(row[c], dtype="<u2") for c in ("codes", "other_codes"))
+            low, other_low = row["low"], row["other_low"]
+            x, y = np.array(row["x"]) - low, np.array(row["y"]) - other_low
+            parts = [align(own, other, x, y)]
+            start, end, other_start, other_end, same = parts[0]
+            cut = ((start == 0 < low) or (other_start == 0 < other_low) or (end == len(own) and not row["to_end"])
+                   or (other_end == len(other) and not row["other_to_end"]))
+            ids, others = (row["id"], row["tie"]), (row["other_id"], row["other_tie"])
+            if cut:
+                rows.append((*ids, None, None, *others, None, None, None, row["x"], row["y"]))
+                continue
+            if same < min_same * max(end - start, other_end - other_start):
+                parts = passing_parts(own, other, x, y, min_same, min_words, join_gap)
+            rows += [(*ids, p[0] + low, p[1] + low, *others, p[2] + other_low, p[3] + other_low, p[4], None, None) for p in parts]
+        if rows:
+            types = [pa.int64(), *[pa.int32()] * 3, pa.int64(), *[pa.int32()] * 4, *[pa.list_(pa.int32())] * 2]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[
+                "id", "tie", "start", "end", "other_id", "other_tie", "other_start", "other_end", "same_words", "x", "y"])
+
+
+def _range(places: str, margin: int) -> list[Column]:
+    """The words around a chain, from one multiple of ``STEP`` to another, so that many chains ask for the same."""
+    first, last = F.get(places, F.lit(0)), F.get(places, F.size(places) - 1)
+    return [F.greatest(F.floor((first - margin) / STEP) * STEP, F.lit(0)).cast("int"),
+            (F.ceil((last + SEED_WORDS + margin) / STEP) * STEP).cast("int")]
+
+
+def _aligned(docs: DataFrame, chains: DataFrame, margin: int, min_same: float, min_words: int, join_gap: int) -> DataFrame:
+    """Fetch ``margin`` words on both sides of every chain and align them."""
+    (low, high), (other_low, other_high) = _range("x", margin), _range("y", margin)
+    chains = chains.select("*", low.alias("low"), high.alias("high"), other_low.alias("other_low"), other_high.alias("other_high"))
+    place = ["id", "tie", "low", "high"]
+    asked = chains.select(place).union(chains.select(*[f"other_{c}" for c in place])).distinct().groupBy("id", "tie").agg(
+        F.collect_list(F.struct("low", "high")).alias("ranges"))
+    asked = materialize(asked)
+    wanted = bit_filter(asked.select(F.xxhash64("id", "tie")))
+    texts = docs.withColumn("key", F.xxhash64("id", "tie")).mapInArrow(
+        lambda b: known_rows(b, "key", wanted), "id bigint, tie int, text string, key bigint")
+    # Written out, so that Spark can split a range that very many chains ask for.
+    words = materialize(texts.join(asked, ["id", "tie"]).select("id", "tie", "text", "ranges").mapInArrow(
+        _codes, "id bigint, tie int, low int, high int, codes binary, to_end boolean").dropDuplicates(place))
+    others = words.select(*[F.col(c).alias(f"other_{c}") for c in words.columns])
+    return chains.join(words, place).join(others, [f"other_{c}" for c in place]).mapInArrow(
+        lambda b: _align_chains(b, min_same, min_words, join_gap), ALIGNED)
+
+
+def aligned_passages(docs: DataFrame, min_same: float = 0.8, min_words: int = MIN_WORDS, join_gap: int = JOIN_GAP) -> DataFrame:
+    """Fuzzy matches of each document (``id``, ``tie``, ``text``) with earlier documents that hold its seeds."""
+    found = docs.mapInArrow(_seeds, MATCH)
+    # The firsts of a seed meet in one task; what is matched already goes anywhere.
+    to = F.when(F.col("other_id").isNull(), F.col("seed")).otherwise(F.xxhash64("seed", "id", "tie", "place"))
+    matches = found.repartition(to).sortWithinPartitions("seed", "id", "tie", "place").mapInArrow(_follow, MATCH)
+    pairs = matches.groupBy("id", "tie", "other_id", "other_tie").agg(
+        F.collect_list(F.struct("place", "other_place")).alias("matches"))
+    chains = materialize(pairs.mapInArrow(_chain_pairs, CHAIN))
+    results, margin = [], STEP
+    while True:
+        aligned = materialize(_aligned(docs, chains, margin, min_same, min_words, join_gap))
+        results.append(aligned.filter("start is not null").drop("x", "y"))
+        chains = aligned.filter("start is null").select("id", "tie", "other_id", "other_tie", "x", "y")
+        if chains.isEmpty():
+            break
+        margin *= 16
+    passages = results[0]
+    for more in results[1:]:
+        passages = passages.union(more)
+    return passages
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, join_gap: int = JOIN_GAP) -> DataFrame:
     """One row per document and stretch of repeated text: its word range and one document that has it too.
 
-    ``original`` is true where no document with a smaller id holds the passage.
-    Alignments to several documents count together if at most ``join_gap``
-    words lie between them, so a passage is found even if its halves first
-    occur in different documents.
+    ``original`` is true where no part of it is known from a document with a
+    smaller id. Alignments of ``MIN_PART`` words and more with several documents
+    count together if at most ``join_gap`` words lie between them, so a passage
+    is found even if its halves first occur in different documents.
     """
-    aligned = materialize(aligned_passages(docs, min_words=min_words, join_gap=join_gap))
-    copies = aligned.select("doc_id", "start", "end", "other_id", F.lit(False).alias("original"))
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
+                       F.hash(F.coalesce("text", F.lit(""))).alias("tie"), "text")
+    aligned = aligned_passages(docs, min_words=min_words, join_gap=join_gap).filter(F.col("end") - F.col("start") >= MIN_PART)
+    copies = aligned.select("id", "tie", "start", "end", "other_id", F.lit(False).alias("original"))
     # Thousands of copies of one passage point at few ranges of its first document.
-    originals = aligned.groupBy(F.col("other_id").alias("doc_id"), F.col("other_start").alias("start"),
-                                F.col("other_end").alias("end")).agg(F.min("doc_id").alias("other_id"))
-    ranges = copies.union(originals.select("doc_id", "start", "end", "other_id", F.lit(True)))
-    in_order = Window.partitionBy("doc_id", "original").orderBy("start", "end", "other_id")
+    originals = aligned.groupBy(F.col("other_id").alias("id"), F.col("other_tie").alias("tie"), F.col("other_start").alias("start"),
+                                F.col("other_end").alias("end")).agg(F.min("id").alias("other_id"))
+    ranges = copies.union(originals.select("id", "tie", "start", "end", "other_id", F.lit(True)))
+    in_order = Window.partitionBy("id", "tie").orderBy("start", "end", "other_id")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     stretch = ranges.withColumn("opens", F.coalesce(F.col("start") > reached + join_gap, F.lit(True)).cast("int"))
     stretch = stretch.withColumn("stretch", F.sum("opens").over(in_order))
-    return (stretch.groupBy("doc_id", "original", "stretch")
-            .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"),
-                 F.max_by("other_id", F.col("end") - F.col("start")).alias("other_id"))
+    known = F.lit(NO_ID)
+    return (stretch.groupBy("id", "tie", "stretch")
+            .agg(F.min("start").alias("start_word"), F.max("end").alias("end_word"), F.every("original").alias("original"),
+                 F.max_by("other_id", F.struct(~F.col("original"), F.col("end") - F.col("start"))).alias("other_id"))
             .filter(F.col("end_word") - F.col("start_word") >= min_words)
-            .select("doc_id", "start_word", "end_word", "other_id", "original"))
+            .select(F.nullif("id", known).alias("doc_id"), "start_word", "end_word", F.nullif("other_id", known).alias("other_id"),
+                    "original"))
