@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.llm.bit_filter import bit_filter, known_rows
@@ -48,9 +48,12 @@ NO_ID = (1 << 63) - 1
 
 # A document is named by its id and a checksum of its text.
 MATCH = "seed bigint, id bigint, tie int, place int, other_id bigint, other_tie int, other_place int"
-CHAIN = "id bigint, tie int, other_id bigint, other_tie int, x array<int>, y array<int>"
-ALIGNED = ("id bigint, tie int, start int, end int, other_id bigint, other_tie int, other_start int, other_end int, "
-           "same_words int, x array<int>, y array<int>")
+# Chains that need the same words of two documents; ``sizes`` cuts their matches ``x`` and ``y`` into chains.
+CHAINS = ("id bigint, tie int, other_id bigint, other_tie int, low int, high int, other_low int, other_high int, "
+          "sizes array<int>, x array<int>, y array<int>")
+ALIGNED = f"{CHAINS}, start int, end int, other_start int, other_end int, same_words int"
+TYPES = [pa.int64(), pa.int32(), pa.int64(), *[pa.int32()] * 5, *[pa.list_(pa.int32())] * 3]
+NAMES = ["id", "tie", "other_id", "other_tie", "low", "high", "other_low", "other_high", "sizes", "x", "y"]
 
 
 def _chosen_seeds(seeds: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -190,20 +193,28 @@ def best_chains(x: np.ndarray, y: np.ndarray, gap_cost: float = 0.2) -> list[np.
     return chains
 
 
-def _chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _around(places: np.ndarray, margin: int) -> tuple[int, int]:
+    """The words around a chain, from one multiple of ``STEP`` to another, so that many chains need the same."""
+    low = max(int(places[0]) - margin, 0) // STEP * STEP
+    return low, -(-(int(places[-1]) + SEED_WORDS + margin) // STEP) * STEP
+
+
+def _chain_pairs(batches: Iterator[pa.RecordBatch], margin: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        taken, xs, ys = [], [], []
-        for i, matches in enumerate(batch.column("matches")):
+        rows = []
+        pairs = zip(*[batch.column(c).to_pylist() for c in ("id", "tie", "other_id", "other_tie")])
+        for pair, matches in zip(pairs, batch.column("matches")):
             x, y = (matches.values.field(k).to_numpy() for k in (0, 1))
             order = np.lexsort((-y, x))
             x, y = x[order], y[order]
+            together: dict[tuple, list[np.ndarray]] = {}
             for chain in best_chains(x, y):
-                taken.append(i)
-                xs.append(x[chain])
-                ys.append(y[chain])
-        pairs = batch.select(["id", "tie", "other_id", "other_tie"]).take(pa.array(taken, pa.int64()))
-        places = [pa.array(c, pa.list_(pa.int32())) for c in (xs, ys)]
-        yield pa.RecordBatch.from_arrays([*pairs.columns, *places], names=["id", "tie", "other_id", "other_tie", "x", "y"])
+                together.setdefault((*_around(x[chain], margin), *_around(y[chain], margin)), []).append(chain)
+            for place, chains in together.items():
+                every = np.concatenate(chains)
+                rows.append((*pair, *place, list(map(len, chains)), x[every], y[every]))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], names=NAMES)
 
 
 def _extend(a: np.ndarray, b: np.ndarray, drop: int = 4) -> tuple[int, int]:
@@ -313,95 +324,97 @@ def passing_parts(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray, mi
             for i, j in parts]
 
 
-def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ranges of words that are asked for, two bytes a word, and whether they reach the end of the text.
+def _codes(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The words of documents that pass the filter, two bytes a word.
 
     Two different words look alike once in 65,536 times, which can't tip the
     balance of a passage.
     """
-    for batch in small_slices(batches):
+    for batch in small_slices(known_rows(batches, "key", wanted)):
         words = find_words(batch.column("text"))
-        codes, first = (word_hashes(words) >> np.uint64(48)).astype("<u2"), words.first_of_doc()
-        rows = []
-        for i, ranges in enumerate(batch.column("ranges").to_pylist()):
-            own = codes[first[i]:first[i + 1]]
-            rows += [(i, r["low"], r["high"], own[r["low"]:r["high"]].tobytes(), r["high"] >= len(own)) for r in ranges]
-        if rows:
-            taken, *columns = zip(*rows)
-            ids = batch.select(["id", "tie"]).take(pa.array(taken))
-            types = (pa.int32(), pa.int32(), pa.binary(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([*ids.columns, *[pa.array(c, t) for c, t in zip(columns, types)]],
-                                             names=["id", "tie", "low", "high", "codes", "to_end"])
+        codes = (word_hashes(words) >> np.uint64(48)).astype("<u2")
+        ends = pa.array(words.first_of_doc().astype(np.int32) * 2)
+        binary = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, ends.buffers()[1], pa.py_buffer(codes)])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("tie"), binary], names=["id", "tie", "codes"])
 
 
 def _align_chains(batches: Iterator[pa.RecordBatch], min_same: float, min_words: int, join_gap: int) -> Iterator[pa.RecordBatch]:
-    """Align chains on the words around them; a chain whose alignment is cut off there comes back as it was."""
+    """Align chains on the words around them, the best first, as far as they lead to more.
+
+    If an alignment is cut off by the end of these words, the chains come back
+    as they were.
+    """
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
             own, other = (np.frombuffer(row[c], dtype="<u2") for c in ("codes", "other_codes"))
             low, other_low = row["low"], row["other_low"]
-            x, y = np.array(row["x"]) - low, np.array(row["y"]) - other_low
-            parts = [align(own, other, x, y)]
-            start, end, other_start, other_end, same = parts[0]
-            cut = ((start == 0 < low) or (other_start == 0 < other_low) or (end == len(own) and not row["to_end"])
-                   or (other_end == len(other) and not row["other_to_end"]))
-            ids, others = (row["id"], row["tie"]), (row["other_id"], row["other_tie"])
+            xs, ys = np.array(row["x"]) - low, np.array(row["y"]) - other_low
+            found: list[tuple] = []
+            at, cut = 0, False
+            for size in row["sizes"]:
+                x, y = xs[at:at + size], ys[at:at + size]
+                at += size
+                if any(p[0] <= x[0] and x[-1] + SEED_WORDS <= p[1] for p in found):
+                    continue
+                parts = [align(own, other, x, y)]
+                start, end, other_start, other_end, same = parts[0]
+                cut = ((start == 0 < low) or (other_start == 0 < other_low) or (end == len(own) and not row["to_end"])
+                       or (other_end == len(other) and not row["other_to_end"]))
+                if cut:
+                    break
+                if same < min_same * max(end - start, other_end - other_start):
+                    parts = passing_parts(own, other, x, y, min_same, min_words, join_gap)
+                found += parts
+            names = [row[c] for c in NAMES]
             if cut:
-                rows.append((*ids, None, None, *others, None, None, None, row["x"], row["y"]))
-                continue
-            if same < min_same * max(end - start, other_end - other_start):
-                parts = passing_parts(own, other, x, y, min_same, min_words, join_gap)
-            rows += [(*ids, p[0] + low, p[1] + low, *others, p[2] + other_low, p[3] + other_low, p[4], None, None) for p in parts]
+                rows.append((*names, *[None] * 5))
+            else:
+                rows += [(*names[:8], None, None, None, p[0] + low, p[1] + low, p[2] + other_low, p[3] + other_low, p[4])
+                         for p in found if p[1] - p[0] >= MIN_PART]
         if rows:
-            types = [pa.int64(), *[pa.int32()] * 3, pa.int64(), *[pa.int32()] * 4, *[pa.list_(pa.int32())] * 2]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[
-                "id", "tie", "start", "end", "other_id", "other_tie", "other_start", "other_end", "same_words", "x", "y"])
-
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [*TYPES, *[pa.int32()] * 5])], names=[
+                *NAMES, "start", "end", "other_start", "other_end", "same_words"])
 
-def _range(places: str, margin: int) -> list[Column]:
-    """The words around a chain, from one multiple of ``STEP`` to another, so that many chains ask for the same."""
-    first, last = F.get(places, F.lit(0)), F.get(places, F.size(places) - 1)
-    return [F.greatest(F.floor((first - margin) / STEP) * STEP, F.lit(0)).cast("int"),
-            (F.ceil((last + SEED_WORDS + margin) / STEP) * STEP).cast("int")]
 
-
-def _aligned(docs: DataFrame, chains: DataFrame, margin: int, min_same: float, min_words: int, join_gap: int) -> DataFrame:
-    """Fetch ``margin`` words on both sides of every chain and align them."""
-    (low, high), (other_low, other_high) = _range("x", margin), _range("y", margin)
-    chains = chains.select("*", low.alias("low"), high.alias("high"), other_low.alias("other_low"), other_high.alias("other_high"))
+def _aligned(docs: DataFrame, chains: DataFrame, min_same: float, min_words: int, join_gap: int) -> DataFrame:
+    """Fetch the words that chains need and align them."""
     place = ["id", "tie", "low", "high"]
-    asked = chains.select(place).union(chains.select(*[f"other_{c}" for c in place])).distinct().groupBy("id", "tie").agg(
-        F.collect_list(F.struct("low", "high")).alias("ranges"))
-    asked = materialize(asked)
+    asked = materialize(chains.select(place).union(chains.select(*[f"other_{c}" for c in place])).distinct())
     wanted = bit_filter(asked.select(F.xxhash64("id", "tie")))
-    texts = docs.withColumn("key", F.xxhash64("id", "tie")).mapInArrow(
-        lambda b: known_rows(b, "key", wanted), "id bigint, tie int, text string, key bigint")
+    codes = docs.withColumn("key", F.xxhash64("id", "tie")).mapInArrow(
+        lambda b: _codes(b, wanted), "id bigint, tie int, codes binary")
+    ranges = asked.groupBy("id", "tie").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     # Written out, so that Spark can split a range that very many chains ask for.
-    words = materialize(texts.join(asked, ["id", "tie"]).select("id", "tie", "text", "ranges").mapInArrow(
-        _codes, "id bigint, tie int, low int, high int, codes binary, to_end boolean").dropDuplicates(place))
+    words = materialize(codes.join(ranges, ["id", "tie"]).select("id", "tie", "codes", F.inline("ranges")).select(
+        *place, F.substring("codes", F.col("low") * 2 + 1, (F.col("high") - F.col("low")) * 2).alias("codes"),
+        (F.octet_length("codes") <= F.col("high") * 2).alias("to_end")).dropDuplicates(place))
     others = words.select(*[F.col(c).alias(f"other_{c}") for c in words.columns])
     return chains.join(words, place).join(others, [f"other_{c}" for c in place]).mapInArrow(
         lambda b: _align_chains(b, min_same, min_words, join_gap), ALIGNED)
 
 
 def aligned_passages(docs: DataFrame, min_same: float = 0.8, min_words: int = MIN_WORDS, join_gap: int = JOIN_GAP) -> DataFrame:
-    """Fuzzy matches of each document (``id``, ``tie``, ``text``) with earlier documents that hold its seeds."""
+    """Fuzzy matches, of ``MIN_PART`` words and more, of each document (``id``, ``tie``, ``text``) with earlier ones."""
     found = docs.mapInArrow(_seeds, MATCH)
     # The firsts of a seed meet in one task; what is matched already goes anywhere.
     to = F.when(F.col("other_id").isNull(), F.col("seed")).otherwise(F.xxhash64("seed", "id", "tie", "place"))
     matches = found.repartition(to).sortWithinPartitions("seed", "id", "tie", "place").mapInArrow(_follow, MATCH)
     pairs = matches.groupBy("id", "tie", "other_id", "other_tie").agg(
         F.collect_list(F.struct("place", "other_place")).alias("matches"))
-    chains = materialize(pairs.mapInArrow(_chain_pairs, CHAIN))
-    results, margin = [], STEP
+    margin = STEP
+    chains = materialize(pairs.mapInArrow(lambda b: _chain_pairs(b, STEP), CHAINS))
+    results = []
     while True:
-        aligned = materialize(_aligned(docs, chains, margin, min_same, min_words, join_gap))
-        results.append(aligned.filter("start is not null").drop("x", "y"))
-        chains = aligned.filter("start is null").select("id", "tie", "other_id", "other_tie", "x", "y")
+        aligned = materialize(_aligned(docs, chains, min_same, min_words, join_gap))
+        results.append(aligned.filter("start is not null").select(
+            "id", "tie", "start", "end", "other_id", "other_tie", "other_start", "other_end", "same_words"))
+        margin *= 16
+        lower, higher = (lambda c: F.greatest(F.col(c) - margin, F.lit(0))), (lambda c: F.col(c) + margin)
+        chains = aligned.filter("start is null").select(NAMES).withColumns({
+            "low": lower("low"), "high": higher("high"), "other_low": lower("other_low"), "other_high": higher("other_high")})
         if chains.isEmpty():
             break
-        margin *= 16
     passages = results[0]
     for more in results[1:]:
         passages = passages.union(more)
@@ -419,7 +432,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, join_gap: int
     ship_package(docs.sparkSession)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
                        F.hash(F.coalesce("text", F.lit(""))).alias("tie"), "text")
-    aligned = aligned_passages(docs, min_words=min_words, join_gap=join_gap).filter(F.col("end") - F.col("start") >= MIN_PART)
+    aligned = aligned_passages(docs, min_words=min_words, join_gap=join_gap)
     copies = aligned.select("id", "tie", "start", "end", "other_id", F.lit(False).alias("original"))
     # Thousands of copies of one passage point at few ranges of its first document.
     originals = aligned.groupBy(F.col("other_id").alias("id"), F.col("other_tie").alias("tie"), F.col("other_start").alias("start"),
