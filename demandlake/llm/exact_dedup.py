@@ -22,7 +22,7 @@ import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.shipping import ship_package
@@ -141,12 +141,14 @@ def exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """One row per document: its group's ``keep_id``, ``group_size``, digest, and whether it stays.
 
     Only ids and digests are joined; Spark splits the digest of a very frequent
-    text over several tasks, as the other side has one row per text.
+    text over several tasks, as the other side has one row per text. If the row
+    that stays is repeated with its id, one of its repeats does.
     """
     digests = docs.select(F.col(doc_id), F.sha2(normal_text(F.col(text)), 256).alias("text_sha256"))
-    return (digests.join(text_groups(docs, doc_id, text), "text_sha256")
-            .select(doc_id, "keep_id", "group_size",
-                    F.col(doc_id).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    repeat = F.row_number().over(Window.partitionBy(doc_id, "text_sha256").orderBy(F.lit(0)))
+    stays = F.col(doc_id).eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
+    return (digests.withColumn("repeat", repeat).join(text_groups(docs, doc_id, text), "text_sha256")
+            .select(doc_id, "keep_id", "group_size", stays.alias("kept"), "text_sha256"))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:

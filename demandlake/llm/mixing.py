@@ -14,8 +14,7 @@ names a weight for each, and the tree keeps one array entry per source.
 
 Defined cases: a null text has no words; a null source is a source of its own;
 documents without words are never drawn; an empty table gives an empty mix;
-repeated rows of one id are drawn together, but where whole rows are mixed,
-each is drawn by itself, whether its id is missing, shared or its own.
+each row is drawn by itself, whether its id is missing, shared or its own.
 """
 
 from __future__ import annotations
@@ -28,7 +27,9 @@ from pyspark.sql import functions as F
 from demandlake.llm.words import WORD_PATTERN
 from demandlake.sources.tables import materialize
 
-BLOCKS = 1024
+# A source has at least this many blocks, and a shard this many of all blocks on average.
+MIN_BLOCKS = 1024
+SHARD_BLOCKS = 8
 
 
 def word_count(text: Column) -> Column:
@@ -153,27 +154,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_rep
                 shard_words: int = 20_000_000, seed: int = 0) -> DataFrame:
     """Draw the mix: one row per drawn copy of a document.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``size`` (words); ``weights`` one
-    row per source. Returns ``doc_id``, ``source``, ``size``, ``source_size``,
+    ``docs`` needs ``doc_id``, ``source`` and ``size`` (words), and ids that
+    differ (see ``numbered_rows``); ``weights`` one row per source. Returns ``doc_id``, ``source``, ``size``, ``source_size``,
     ``target``, ``copy``, ``shard`` and ``position``, the place in the shard.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    docs = docs.select("doc_id", "source", "size", order.alias("order"),
-                       F.pmod(order, F.lit(BLOCKS)).cast("int").alias("block"))
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.select(F.col("source").alias("w_source"), F.col("weight").cast("double"))
     sizes = sizes.join(weights, F.col("source").eqNullSafe(F.col("w_source"))).drop("w_source")
     targets = materialize(source_targets(sizes, share, max_repeats))
+    words = targets.agg(F.sum("target")).first()[0] or 0.0
+    shards = max(1, math.ceil(words / shard_words))
+    n_blocks = max(MIN_BLOCKS, SHARD_BLOCKS * shards)
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    docs = docs.select("doc_id", "source", "size", order.alias("order"),
+                       F.pmod(order, F.lit(n_blocks)).cast("int").alias("block"))
     blocks = materialize(_block_plan(docs, targets))
     drawn = _draw(docs, blocks).filter("size > 0 and (whole > 0 or last_pass)")
     copies = F.sequence(F.lit(0), F.col("whole") + F.col("last_pass").cast("int") - 1)
     drawn = (drawn.withColumn("copy", F.explode(copies))
-             .withColumn("rank", F.col("copy") * BLOCKS + F.col("block")))
+             .withColumn("rank", F.col("copy") * n_blocks + F.col("block")))
     used = F.when(F.col("room") > 0, F.col("b_block") + 1).otherwise(0)
     quotas = blocks.groupBy(F.col("b_source").alias("source")).agg(
-        F.max(F.col("whole") * BLOCKS + used).alias("quota"))
-    words = targets.agg(F.sum("target")).first()[0] or 0.0
-    runs = split_quotas(quotas, max(1, math.ceil(words / shard_words)), seed)
+        F.max(F.col("whole") * n_blocks + used).alias("quota"))
+    runs = split_quotas(quotas, shards, seed)
     places = runs.select(F.col("source").alias("p_source"), "shard", F.explode(
         F.expr("sequence(first, first + blocks - 1)")).alias("p_rank"))
     mixed = drawn.join(places, F.col("source").eqNullSafe(F.col("p_source")) & (F.col("rank") == F.col("p_rank")))
@@ -190,21 +193,24 @@ def repeating_weights(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1)) -
         "source", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn + 1).alias("weight"))
 
 
-def mixed_documents(docs: DataFrame, **options: float) -> DataFrame:
-    """Mix whole rows: each as often as it is drawn, shuffled within its shard.
+def numbered_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``source`` and ``size`` of every row, and ``key``, which differs for all rows: a hash of its content and a number.
 
-    The draw goes by a row's content and its number among equal rows, so it
-    doesn't depend on how the rows are partitioned.
+    The draw goes by the key, so it doesn't depend on how rows are partitioned.
     """
+    content = F.xxhash64("doc_id", "source", "text").alias("content")
+    sizes = docs.select(*columns, "source", word_count(F.col("text")).alias("size"), content)
+    number = F.row_number().over(Window.partitionBy("content").orderBy(*columns, "size"))
+    return sizes.select(*columns, F.struct("content", number.alias("number")).alias("key"), "source", "size")
+
+
+def mixed_documents(docs: DataFrame, **options: float) -> DataFrame:
+    """Mix whole rows: each as often as it is drawn, shuffled within its shard."""
     # Written out, as the ids of rows would change if they were computed again.
     rows = materialize(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")))
-    sizes = rows.select("row_id", "row.source", word_count(F.col("row.text")).alias("size"),
-                        F.xxhash64("row.doc_id", "row.source", "row.text").alias("content"))
-    number = F.row_number().over(Window.partitionBy("content").orderBy("row_id"))
-    sizes = materialize(sizes.select(F.struct("content", number.alias("number")).alias("doc_id"),
-                                     "row_id", "source", "size"))
-    mix = mix_sources(sizes, repeating_weights(sizes), **options)
+    sizes = materialize(numbered_rows(rows.select("row_id", "row.doc_id", "row.source", "row.text"), "row_id"))
+    mix = mix_sources(sizes.withColumnRenamed("key", "doc_id"), repeating_weights(sizes), **options)
     drawn = mix.select(F.col("doc_id").alias("drawn"), "shard", "position")
-    places = sizes.select("doc_id", F.col("row_id").alias("drawn_id")).join(drawn, F.col("doc_id") == F.col("drawn"))
+    places = sizes.select("key", F.col("row_id").alias("drawn_id")).join(drawn, F.col("key") == F.col("drawn"))
     mixed = rows.join(places.select("drawn_id", "shard", "position"), F.col("row_id") == F.col("drawn_id"))
     return mixed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")

@@ -32,15 +32,15 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes, repeats counted."""
     docs = read_table(spark, base_dir, "documents")
-    sizes = materialize(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    sizes = materialize(mixing.numbered_rows(docs, "doc_id"))
     weights = materialize(mixing.repeating_weights(sizes))
-    mix = mixing.mix_sources(sizes, weights).groupBy(F.col("doc_id").alias("drawn_id")).agg(
-        F.sum("size").alias("taken"))
+    mix = mixing.mix_sources(sizes.select(F.col("key").alias("doc_id"), "source", "size"), weights).groupBy(
+        F.col("doc_id").alias("drawn")).agg(F.sum("size").alias("taken"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size")).join(
         weights.withColumnRenamed("source", "w_source"), F.col("source").eqNullSafe(F.col("w_source")))
     targets = mixing.source_targets(totals, 1.5, 2).select(
         F.col("source").alias("t_source"), "source_size", "target")
-    return (sizes.join(mix, F.col("doc_id") == F.col("drawn_id"), "left")
+    return (sizes.join(mix, F.col("key") == F.col("drawn"), "left")
             .join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("t_source")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,9 @@ from demandlake.llm.words import IS_SPACE, utf8_parts
 # How byte-level BPE splits text before merging; part of the vocabulary's definition.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The splitting above can't match such long runs of white space, so they are split off first.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -105,11 +109,20 @@ class ColumnEncoder:
         """Encode chunks as one string; the ids and how many belong to each chunk."""
         if not chunks:
             return np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
-        ids = np.array(self.encoding.encode(b"".join(chunks).decode("utf-8"), allowed_special=self.special),
-                       dtype=np.uint32)
+        ids = np.array(self._encode_text(b"".join(chunks).decode("utf-8")), dtype=np.uint32)
         ends = np.searchsorted(np.cumsum(self.length[ids]), np.cumsum(np.fromiter(map(len, chunks), np.int64))) + 1
         return ids, np.diff(ends, prepend=0)
 
+    def _encode_text(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for blank in LONG_BLANK.finditer(text):
+            # The last blank belongs to the word after it.
+            end = blank.end() - (blank.end() < len(text))
+            ids += self.encoding.encode(text[at:blank.start()], allowed_special=self.special)
+            ids += self.encoding._encode_single_piece(text[blank.start():end])
+            at = end
+        return ids + self.encoding.encode(text[at:], allowed_special=self.special)
+
 
 @lru_cache(maxsize=2)
 def column_encoder(pieces: tuple[tuple[bytes, int], ...], special: tuple[tuple[str, int], ...]) -> ColumnEncoder:
