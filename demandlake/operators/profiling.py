@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlake.functions.text import nan_to_null
-from demandlake.sources.tables import materialize
+from demandlake.sources.tables import materialize, write_out
 
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType,
                  T.FloatType, T.DecimalType)
@@ -152,13 +152,27 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
                     "maximo"))
 
 
-def row_counts(df: DataFrame) -> DataFrame:
-    """Each distinct whole row with its number of copies.
+DIGEST = ["_digest_1", "_digest_2"]
 
-    Grouping treats null as equal to null and NaN as equal to NaN.
+
+def row_digest(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of whole rows: equal for copies (null equal to null, NaN to NaN).
+
+    Among 10^12 different rows, the chance that any two agree in both is below 10^-14.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # Hashing skips nulls, so their places are hashed as well.
+    nulls = F.array(*[c.isNull() for c in columns])
+    return [F.xxhash64(nulls, *columns).alias(DIGEST[0]), F.xxhash64(F.lit(1), *columns, nulls).alias(DIGEST[1])]
+
+
+def row_counts(df: DataFrame, keep: list[Column] | None = None) -> DataFrame:
+    """The number of copies (``_copies``) of each distinct row, by digest; only digests are shuffled.
+
+    ``keep`` names columns or conditions of the row to carry along.
     """
-    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(
-        F.count(F.lit(1)).alias("_copies"))
+    kept = df.select(*row_digest(df), *(keep or []))
+    return kept.groupBy(*kept.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def count_duplicates(df: DataFrame) -> DataFrame:
@@ -169,8 +183,13 @@ def count_duplicates(df: DataFrame) -> DataFrame:
 
 
 def drop_all_duplicates(df: DataFrame) -> DataFrame:
-    """Keep only rows that occur exactly once; repeated rows vanish entirely."""
-    return row_counts(df).where(F.col("_copies") == 1).drop("_copies")
+    """Keep only rows that occur exactly once; repeated rows vanish entirely.
+
+    The digests of repeated rows are written out first. If they are few, they
+    are sent to the rows, which then aren't shuffled at all.
+    """
+    repeated = write_out(row_counts(df).where(F.col("_copies") > 1).select(*DIGEST))
+    return df.select("*", *row_digest(df)).join(repeated, DIGEST, "left_anti").select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:

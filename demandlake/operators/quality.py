@@ -12,27 +12,22 @@ from demandlake.operators.profiling import row_counts
 def quality_by_batch(declarations: DataFrame) -> DataFrame:
     """Per load batch: lines, whole-row repeats, and incomplete or suspicious lines.
 
-    One grouping by whole row (null equal to null) gives each distinct row its
-    copies; the per-batch counts are then sums over those groups, so the table
-    is shuffled once.
+    Rows are grouped by digest, with what makes them suspicious, so copies are
+    counted without shuffling whole rows.
     """
-    rows = row_counts(declarations)
-    copies = F.col("_copies")
-    u = F.col("unidades")
-    modelo = F.col("modelo_mercaderia")
-
-    def lines(cond):
-        return F.sum(F.when(cond, copies).otherwise(0)).cast("bigint")
-
+    copies, units, model = F.col("_copies"), F.col("unidades"), F.col("modelo_mercaderia")
+    faults = {
+        "n_sin_fecha": F.col("fech_ingreso").isNull(),
+        "n_sin_unidades": units.isNull() | F.isnan(units),
+        "n_negativas": F.coalesce(units < 0, F.lit(False)),
+        "n_sin_remitente": F.col("remitente").isNull(),
+        "n_sin_modelo": model.isNull() | (F.trim(model) == ""),
+    }
+    rows = row_counts(declarations, [F.col("lote"), *[fault.alias(name) for name, fault in faults.items()]])
     return rows.groupBy("lote").agg(
         F.sum(copies).cast("bigint").alias("n_lineas"),
         F.sum(copies - 1).cast("bigint").alias("n_repetidas"),
-        lines(F.col("fech_ingreso").isNull()).alias("n_sin_fecha"),
-        lines(u.isNull() | F.isnan(u)).alias("n_sin_unidades"),
-        lines(u < 0).alias("n_negativas"),
-        lines(F.col("remitente").isNull()).alias("n_sin_remitente"),
-        lines(modelo.isNull() | (F.trim(modelo) == "")).alias("n_sin_modelo"),
-    )
+        *[F.sum(F.when(F.col(name), copies).otherwise(0)).cast("bigint").alias(name) for name in faults])
 
 
 def late_by_batch(declarations: DataFrame, days: int = 30) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import in_whole_days
-from demandlake.operators import forecasting, scoring, series, stationarity
+from demandlake.operators import backtest, forecasting, scoring, series, stationarity
 from demandlake.plans.silver import silver_rows
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
 from demandlake.sources.tables import (GOLD_FORECASTS, GOLD_METRICS, GOLD_PUBLISHED,
@@ -52,6 +52,12 @@ def series_summary(spark: SparkSession, base: str,
     return series.series_summary(monthly_panel(spark, base, settings))
 
 
+def rolling_backtest(spark: SparkSession, base: str,
+                     settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Errors of benchmark forecasts from every past starting month, the bar for fitted models."""
+    return backtest.rolling_backtest(monthly_panel(spark, base, settings), settings.horizon)
+
+
 def adf_by_series(spark: SparkSession, base: str,
                   settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Augmented Dickey-Fuller test of every monthly series."""

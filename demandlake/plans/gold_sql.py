@@ -43,3 +43,22 @@ SELECT producto, count(*)::BIGINT AS n_meses,
        (count(*) - count(*) FILTER (WHERE unidades <> 0)) / count(*) AS cuota_ceros
 FROM ({BUILD_MONTHLY_PANEL_SQL}) p GROUP BY producto
 """
+
+ROLLING_BACKTEST_SQL = f"""
+WITH y AS (
+  SELECT producto, unidades AS y, row_number() OVER w AS n, count(*) OVER (PARTITION BY producto) AS total,
+         avg(unidades) OVER (w ROWS UNBOUNDED PRECEDING) AS mean
+  FROM ({BUILD_MONTHLY_PANEL_SQL}) p WINDOW w AS (PARTITION BY producto ORDER BY periodo)
+),
+errors AS (
+  SELECT o.producto, h.paso, t.y - o.y AS ultimo, t.y - o.mean AS media, t.y - s.y AS estacional
+  FROM y o CROSS JOIN range(1, 21) h(paso)
+  JOIN y t ON t.producto = o.producto AND t.n = o.n + h.paso
+  JOIN y s ON s.producto = o.producto AND s.n = o.n + h.paso - CASE WHEN h.paso <= 12 THEN 12 ELSE 24 END
+  WHERE o.n >= 24 AND o.n + 20 <= o.total
+)
+SELECT producto, metodo, paso::INT AS paso, count(*) AS n_origenes, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
+FROM (SELECT producto, paso, unnest(['ULTIMO', 'MEDIA', 'ESTACIONAL']) AS metodo, unnest([ultimo, media, estacional]) AS e
+      FROM errors) e
+GROUP BY producto, metodo, paso
+"""

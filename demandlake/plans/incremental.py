@@ -17,6 +17,8 @@ batch reads that batch's lines only.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 import zlib
 
 from pyspark.errors import AnalysisException
@@ -26,11 +28,12 @@ from pyspark.sql import functions as F
 from demandlake.functions.calendar import in_whole_days, month_end, month_starts_between
 from demandlake.operators import cleaning
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
-from demandlake.sources.tables import DECLARATIONS, DICTIONARY, read_table
+from demandlake.sources.tables import DECLARATIONS, DICTIONARY, read_table, table_path
 
 PANEL_SCHEMA = "producto string, periodo date, unidades double"
 BATCHES_SCHEMA = "producto string, periodo date, unidades double, lote bigint"
 COMMITS_SCHEMA = "lote bigint"
+SOURCES_SCHEMA = "panel string, path string, length bigint, modified bigint"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -121,11 +124,43 @@ def apply_batches(spark: SparkSession, root: str, declarations: DataFrame, dicti
     return batches
 
 
+def fingerprint(dictionary: DataFrame, settings: PipelineSettings = DEFAULT_SETTINGS) -> str:
+    """Changes with the dictionary and with every setting that the kept sums depend on."""
+    columns = [F.col(f"`{c}`") for c in sorted(dictionary.columns)]
+    row = F.xxhash64(F.array(*[c.isNull() for c in columns]), *columns)
+    content = dictionary.agg(F.count("*"), F.sum(row.cast("decimal(38, 0)"))).first()
+    rules = (settings.sender_keywords, settings.brand_keywords, settings.delete_flag, settings.window_start, settings.window_end)
+    return hashlib.sha256(repr((tuple(content), rules)).encode()).hexdigest()[:16]
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a table; only their names, sizes and times are read."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path)
+    return found.select("path", "length", F.unix_micros("modificationTime").alias("modified"))
+
+
 def upsert_monthly_panel(spark: SparkSession, base: str,
                          settings: PipelineSettings = DEFAULT_SETTINGS,
                          root: str | None = None) -> DataFrame:
-    """Merge the load batches that are new into the panel kept for this source folder."""
+    """Merge the load batches that are new into the panel kept for this source folder.
+
+    The panel is kept per fingerprint of dictionary and settings, together with
+    the source files it was made from. If one of these files has changed or is
+    gone, or the fingerprint is new, the panel starts anew beside the old one.
+    Without new files, no line is read.
+    """
     root = root or (f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}"
                     f"/monthly_panel-{zlib.crc32(base.rstrip('/').encode()):08x}")
-    apply_batches(spark, root, read_table(spark, base, DECLARATIONS), read_table(spark, base, DICTIONARY), settings)
-    return current_panel(spark, root)
+    dictionary = read_table(spark, base, DICTIONARY)
+    mark = fingerprint(dictionary, settings)
+    files = {tuple(r) for r in _files(spark, table_path(base, DECLARATIONS)).collect()}
+    known: dict[str, set] = {}
+    for row in _read(spark, f"{root}/sources", SOURCES_SCHEMA).where(F.col("panel").startswith(mark)).collect():
+        known.setdefault(row["panel"], set()).add(tuple(row)[1:])
+    panel = max((p for p, used in known.items() if used <= files), key=lambda p: len(known[p]), default=f"{mark}-{uuid.uuid4().hex[:8]}")
+    new = files - known.get(panel, set())
+    if new:
+        apply_batches(spark, f"{root}/{panel}", read_table(spark, base, DECLARATIONS), dictionary, settings)
+        spark.createDataFrame([(panel, *f) for f in sorted(new)], SOURCES_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{root}/sources")
+    return current_panel(spark, f"{root}/{panel}")

@@ -7,6 +7,8 @@ always overwritten as a whole, as a batch pipeline expects.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +83,17 @@ def recreate_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     return overwrite_table(df, name, fmt)
 
 
+def switch_table(spark: SparkSession, name: str, path: str, columns: list[str] | None = None) -> None:
+    """Let a catalog name stand for a complete Parquet table, or some of its columns.
+
+    The name is a view, which is replaced in one step, so readers see either
+    the former table or the new one.
+    """
+    _ensure_database(spark, name)
+    wanted = ", ".join(f"`{c}`" for c in columns or ["*"]).replace("`*`", "*")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {wanted} FROM parquet.`{path.replace('`', '``')}`")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -112,3 +125,14 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def write_out(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a Parquet table in the shared checkpoint folder.
+
+    Unlike a checkpoint, its size is known to the planner, which then broadcasts
+    it in joins if it is small and shuffles it if it isn't.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

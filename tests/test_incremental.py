@@ -3,11 +3,13 @@
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from demandlake.operators import cleaning, series
-from demandlake.plans import incremental
+from demandlake.plans import gold, incremental
+from demandlake.settings import DEFAULT_SETTINGS
 from tests.fixtures import DECL_SCHEMA, golden_dictionary, ts
 
 
@@ -62,3 +64,28 @@ def test_uncommitted_log_is_ignored_and_redone(spark):
     _same(spark, root, first)
     assert 201606 in incremental.apply_batches(spark, root, decl, d)
     _same(spark, root, decl)
+
+
+def test_panel_follows_settings_dictionary_and_source(spark, tmp_path):
+    base, root = str(tmp_path / "base"), _root()
+    lines, entries = _lines(spark), golden_dictionary(spark)
+    lines.write.parquet(f"{base}/declarations.parquet")
+    entries.write.parquet(f"{base}/model_dictionary.parquet")
+
+    def check(settings=DEFAULT_SETTINGS):
+        kept = sorted(incremental.upsert_monthly_panel(spark, base, settings, root).collect())
+        assert kept == sorted(gold.monthly_panel(spark, base, settings).collect())
+        return kept
+
+    first = check()
+    assert check() == first
+    assert check(replace(DEFAULT_SETTINGS, window_start=dt.date(2016, 4, 1))) != first
+    assert check() == first
+    entries.where("modelo_ant <> 'WR840N'").write.mode("overwrite").parquet(f"{base}/model_dictionary.parquet")
+    assert check() != first
+    lines.where("lote < 201607").withColumn("unidades", F.col("unidades") + 1).write.mode("overwrite").parquet(
+        f"{base}/declarations.parquet")
+    before = check()
+    lines.where("lote = 201607").withColumn("modelo_mercaderia", F.lit("c64")).write.mode("append").parquet(
+        f"{base}/declarations.parquet")
+    assert check() != before

@@ -54,3 +54,15 @@ def test_exact_quantiles_match_numpy_over_many_partitions(spark):
         want = np.quantile(col, [0.25, 0.5, 0.75])
         assert np.allclose(got[i], want, rtol=1e-12, atol=1e-9)
     assert 3 not in got
+
+
+def test_duplicates_compare_whole_rows(spark):
+    nan = float("nan")
+    rows = [("a", None, 1.0), (None, "a", 1.0), ("b", "b", nan), ("b", "b", nan), ("b", "b", None), ("c", "", 0.0), ("c", "", -0.0),
+            ("c ", "", 0.0), (None, None, None), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "`x.y` string, s string, v double").repartition(4)
+    assert tuple(profiling.count_duplicates(df).first()) == (4, 3)
+    once = profiling.drop_all_duplicates(df)
+    assert once.columns == df.columns
+    assert sorted(map(repr, map(tuple, once.collect()))) == sorted(map(repr, [rows[0], rows[1], rows[4], rows[7]]))
+    assert profiling.drop_all_duplicates(df.limit(0)).count() == 0
