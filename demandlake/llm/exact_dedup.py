@@ -121,7 +121,7 @@ def distinct_texts(batches: Iterator[pa.RecordBatch], memory: int, level: int =
 
 
 def text_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                memory: int = 64_000_000) -> DataFrame:
+                memory: int = 32_000_000) -> DataFrame:
     """One row per distinct text: ``text_sha256``, ``keep_id`` and ``group_size``."""
     ship_package(docs.sparkSession)
     content = normal_text(F.col(text))

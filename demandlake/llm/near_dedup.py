@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +36,7 @@ from demandlake.sources.tables import materialize
 WIDTH = 5
 THRESHOLD = 0.8
 CONTENT = ["n_words", "key_1", "key_2"]
+SLICE = 1_000_000  # bytes of text that a task works on at once
 
 
 def choose_bands(threshold: float = THRESHOLD, recall: float = 0.995, max_hashes: int = 96) -> tuple[int, int]:
@@ -48,9 +48,9 @@ def choose_bands(threshold: float = THRESHOLD, recall: float = 0.995, max_hashes
     raise ValueError("no choice of bands reaches this recall with so few hashes")
 
 
-def text_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def text_shingles(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of five words, and each run's document."""
-    hashes, first = word_hashes(words), words.first_of_doc()
+    first = words.first_of_doc()
     runs = shingle_hashes(hashes, WIDTH)
     inside = words.doc[:len(runs)] == words.doc[WIDTH - 1:] if len(runs) else np.zeros(0, dtype=bool)
     lengths = np.diff(first)
@@ -61,7 +61,7 @@ def text_shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate((runs[inside], whole))[order], doc[order]
 
 
-def content_keys(words: Words) -> np.ndarray:
+def content_keys(words: Words, hashes: np.ndarray) -> np.ndarray:
     """One row per text: its number of words and two hashes of them in their order."""
     first = words.first_of_doc()
     keys = np.zeros((words.n_docs, 3), dtype=np.int64)
@@ -70,16 +70,17 @@ def content_keys(words: Words) -> np.ndarray:
     if len(full):
         place = (np.arange(len(words)) - first[words.doc]).astype(np.uint64)
         for k, factor in enumerate(np.random.default_rng(5).integers(0, 1 << 63, 2, dtype=np.uint64) | np.uint64(1)):
-            keys[full, k + 1] = np.add.reduceat(mix(word_hashes(words) + factor * place), first[full]).view(np.int64)
+            keys[full, k + 1] = np.add.reduceat(mix(hashes + factor * place), first[full]).view(np.int64)
     return keys
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     factors = np.random.default_rng(11).integers(0, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    for batch in small_slices(batches):
+    for batch in small_slices(batches, max_bytes=SLICE):
         words = find_words(batch.column("text"))
-        runs, doc = text_shingles(words)
-        content = content_keys(words)
+        hashes = word_hashes(words)
+        runs, doc = text_shingles(words, hashes)
+        content = content_keys(words, hashes)
         full = np.flatnonzero(content[:, 0])
         starts = np.searchsorted(doc, full)
         keys = np.zeros((batch.num_rows, bands), dtype=np.uint64)
@@ -97,8 +98,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Ite
 def _wanted_texts(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The texts that pass the filter, each once per task."""
     seen: set[int] = set()
-    for batch in small_slices(batches):
-        keys = content_keys(find_words(batch.column("text")))
+    for batch in small_slices(batches, max_bytes=SLICE):
+        words = find_words(batch.column("text"))
+        keys = content_keys(words, word_hashes(words))
         chosen = []
         for i in np.flatnonzero((keys[:, 0] > 0) & may_hold(wanted, keys[:, 1])).tolist():
             if keys[i, 1] not in seen:
@@ -116,7 +118,8 @@ def _linked(cell: pa.Table, threshold: float) -> pa.Table:
     nodes, copies, block, bucket = (cell.column(c).to_numpy() for c in ("node", "copies", "block", "bucket"))
     shared = np.stack(cell.column("shared").to_numpy())
     shared[shared >= bucket[:, None]] = 0
-    runs, doc = text_shingles(find_words(cell.column("text").combine_chunks()))
+    words = find_words(cell.column("text").combine_chunks())
+    runs, doc = text_shingles(words, word_hashes(words))
     pairs = np.unique(np.stack((runs, doc.astype(np.uint64)), axis=1), axis=0)
     doc, (_, number, often) = pairs[:, 1].astype(np.int64), np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
     sizes = np.bincount(doc, minlength=len(nodes))
@@ -221,9 +224,10 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
-def _content(texts: pd.Series) -> pd.DataFrame:
-    keys = [content_keys(find_words(part)) for part in slices_of(pa.array(texts, pa.string()))]
-    return pd.DataFrame(np.concatenate(keys or [np.zeros((0, 3), dtype=np.int64)]), columns=CONTENT)
+def _content(texts: pa.Array) -> pa.Array:
+    found = map(find_words, slices_of(texts, SLICE))
+    keys = np.concatenate([np.zeros((0, 3), dtype=np.int64), *(content_keys(words, word_hashes(words)) for words in found)])
+    return pa.StructArray.from_arrays([pa.array(c) for c in keys.T], names=CONTENT)
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.995, cell_words: int = 500_000,
@@ -235,7 +239,7 @@ def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: floa
     stays = classes.groupBy("class").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", *CONTENT)).alias("kept")).select(
         F.col("kept.first_id").alias("kept_id"), *[F.col(f"kept.{c}") for c in CONTENT])
     has_words = F.coalesce("text", F.lit("")).rlike(WORD_PATTERN)
-    content = F.pandas_udf(_content, "n_words bigint, key_1 bigint, key_2 bigint")
+    content = F.arrow_udf(_content, "n_words bigint, key_1 bigint, key_2 bigint")
     rows = docs.filter(has_words).select(F.struct("*").alias("row"), content("text").alias("content"))
     same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("kept_id"))
     for column in CONTENT:
