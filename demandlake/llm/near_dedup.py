@@ -120,8 +120,9 @@ def _linked(cell: pa.Table, threshold: float) -> pa.Table:
     shared[shared >= bucket[:, None]] = 0
     words = find_words(cell.column("text").combine_chunks())
     runs, doc = text_shingles(words, word_hashes(words))
-    pairs = np.unique(np.stack((runs, doc.astype(np.uint64)), axis=1), axis=0)
-    doc, (_, number, often) = pairs[:, 1].astype(np.int64), np.unique(pairs[:, 0], return_inverse=True, return_counts=True)
+    pairs = np.unique(np.unique(runs, return_inverse=True)[1] * len(nodes) + doc)
+    number, doc = pairs // len(nodes), pairs % len(nodes)
+    often = np.bincount(number)
     sizes = np.bincount(doc, minlength=len(nodes))
     first = np.concatenate(([0], np.cumsum(often)))
     by_doc = np.argsort(doc, kind="stable")
@@ -184,8 +185,8 @@ def _text_classes(docs: DataFrame, threshold: float, recall: float, cell_words:
     wanted = bit_filter(members.select("key_1"))
     found = docs.select("text").mapInArrow(
         lambda b: _wanted_texts(b, wanted), "n_words bigint, key_1 bigint, key_2 bigint, text string")
-    bins = members.select(F.sum(F.size("buckets"))).first()[0] or 0
-    bins = -(-bins // cell_texts) or 1
+    words = members.select(F.sum(F.size("buckets") * F.col("n_words"))).first()[0] or 0
+    bins = -(-words // (cell_words // 2)) or 1
     large = F.col("n_blocks") > 1
     cells = (found.groupBy(*CONTENT).agg(F.first("text").alias("text")).join(members, CONTENT)
              .select("node", "copies", "shared", "text", F.inline("buckets"))
@@ -207,7 +208,7 @@ def _text_classes(docs: DataFrame, threshold: float, recall: float, cell_words:
 
 
 def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD,
-                recall: float = 0.995, cell_words: int = 500_000, cell_texts: int = 1000) -> DataFrame:
+                recall: float = 0.995, cell_words: int = 200_000, cell_texts: int = 1000) -> DataFrame:
     """One row per document: ``class_id``, the smallest id of its class, and ``n_links``.
 
     Links lead to documents with a similarity of at least ``threshold``, copies
@@ -230,7 +231,7 @@ def _content(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in keys.T], names=CONTENT)
 
 
-def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.995, cell_words: int = 500_000,
+def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = 0.995, cell_words: int = 200_000,
                      cell_texts: int = 1000) -> DataFrame:
     """One row of each class, one with the smallest id, with all its columns; rows without words all stay."""
     own = docs.select(F.col("doc_id").cast("long"), "text")
