@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 _SHIPPED: set[str] = set()
 
+BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH, SMALL_BATCH = "67108864b", "8388608b"
+
 
 def _zip_package() -> str:
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
@@ -43,7 +46,12 @@ def ship_package(spark: SparkSession) -> None:
     On a cluster the package is normally deployed with ``--py-files``; then
     nothing is done. Otherwise the zip is built on the driver only as the
     source that ``addPyFile`` hands to Spark's file server.
+
+    Rows may hold long texts, so batches sent to Python workers are limited to
+    8 MB, unless the session has a limit of its own.
     """
+    if spark.conf.get(BATCH_SIZE, DEFAULT_BATCH) == DEFAULT_BATCH:
+        spark.conf.set(BATCH_SIZE, SMALL_BATCH)
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
