@@ -45,7 +45,7 @@ def cut_lengths(total: int, capacity: int) -> list[int]:
 def cut_documents(batches: Iterator[pa.RecordBatch], pieces: tuple, special: tuple, capacity: int,
                   separator: int) -> Iterator[pa.RecordBatch]:
     encoder = column_encoder(pieces, special)
-    for batch in small_slices(batches, max_bytes=2_000_000):
+    for batch in small_slices(batches, max_bytes=500_000):
         ids, ends = encoder.encode(batch.column("text"))
         rows: list[tuple] = []
         for row, doc_id in enumerate(batch.column("doc_id").to_pylist()):
