@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from demandlake.llm.bit_filter import bit_filter, may_hold
 from demandlake.llm.components import components
-from demandlake.llm.words import WORD_PATTERN, Words, find_words, mix, shingle_hashes, slices_of, small_slices, word_hashes
+from demandlake.llm.words import WORD_PATTERN, Words, find_words, mix, release_memory, shingle_hashes, slices_of, small_slices, word_hashes
 from demandlake.shipping import ship_package
 from demandlake.sources.tables import materialize
 
@@ -149,6 +149,8 @@ def _linked(cell: pa.Table, threshold: float) -> pa.Table:
             joined = np.unique(np.append(label[found], label[i]))
             if len(joined) > 1:
                 label[np.isin(label, joined)] = joined[0]
+    del pairs, number, doc, by_doc, runs, words
+    release_memory()
     return pa.table({"node": nodes, "links": links, "linked_to": nodes[label]})
 
 

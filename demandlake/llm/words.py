@@ -7,6 +7,7 @@ the raw bytes of the batch, with no Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,12 +98,21 @@ def slices_of(texts: pa.Array, max_bytes: int = 2_000_000) -> Iterator[pa.Array]
         yield texts.slice(at, n)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps Python workers for later tasks, so it would stay taken."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def small_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                  max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
-    """The same for whole batches, cut by the size of one text column."""
+    """The same for whole batches, cut by the size of one text column; freed memory is given back after each batch."""
     for batch in batches:
         for at, n in _cuts(batch.column(column), max_bytes):
             yield batch.slice(at, n)
+        release_memory()
 
 
 def find_words(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> Words:
