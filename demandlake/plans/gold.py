@@ -17,7 +17,7 @@ from demandlake.operators import backtest, forecasting, scoring, series, station
 from demandlake.plans.silver import silver_rows
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
 from demandlake.sources.tables import (GOLD_FORECASTS, GOLD_METRICS, GOLD_PUBLISHED,
-                                       SILVER_MONTHLY, SILVER_STATIONARY, materialize,
+                                       GOLD_UPCOMING, SILVER_MONTHLY, SILVER_STATIONARY, materialize,
                                        overwrite_table)
 
 
@@ -238,3 +238,33 @@ def publish_model_demand(spark: SparkSession, base: str,
     forecasts = forecasting.as_forecast_table(model_forecasts(
         panel, settings, models=(settings.published_model,)))
     return publish_demand_table(publish_actuals_and_forecasts(panel, forecasts, settings))
+
+
+def upcoming_demand(panel: DataFrame, settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Forecasts of the months after the data end, saved as a table.
+
+    Each series is forecast by the model with the smaller holdout error, fitted
+    anew to all its months. Where that fit fails, the last known month stands
+    for the months to come; a series of zeros stays at zero.
+    """
+    scores = score_forecasts(panel, forecasting.as_forecast_table(model_forecasts(panel, settings)))
+    default = F.lit(forecasting.ADDITIVE_LABEL)
+    chosen = materialize(panel.join(scoring.choose_best_model(scores).select("producto", "modelo"), "producto", "left")
+                         .withColumn("modelo", F.coalesce("modelo", default)))
+    fitted = [forecasting.forecast_models(chosen.where(F.col("modelo") == model), settings.horizon, (model,),
+                                          settings.extra_seasonalities)
+              for model in (forecasting.ARIMA_LABEL, forecasting.ADDITIVE_LABEL)]
+    known = chosen.groupBy("producto").agg(F.max_by("unidades", "periodo").alias("last"),
+                                           F.max(F.abs("unidades")).alias("largest"))
+    usable = F.when(F.abs("yhat") < float("inf"), F.col("yhat")).otherwise(F.coalesce("last", F.lit(0.0)))
+    amount = F.when(F.col("largest") > 0, usable).otherwise(0.0)
+    rows = fitted[0].unionByName(fitted[1]).join(known, "producto").select(
+        "producto", "periodo", "modelo",
+        F.when((F.col("modelo") == default) & (amount < 0), 0.0).otherwise(amount).alias("cantidad"))
+    return overwrite_table(rows, GOLD_UPCOMING)
+
+
+def forecast_next_months(spark: SparkSession, base: str,
+                         settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Demand still to come of every stationary product."""
+    return upcoming_demand(stationary_panel(spark, base, settings), settings)

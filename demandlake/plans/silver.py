@@ -84,15 +84,20 @@ def silver_rows(spark: SparkSession, base: str,
 
 def build_silver(spark: SparkSession, base: str,
                  settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Build and publish the silver table.
+    """Build and publish the silver table from the source tables."""
+    return save_silver(*_sources(spark, base), settings)
+
+
+def save_silver(decl: DataFrame, dic: DataFrame, settings: PipelineSettings = DEFAULT_SETTINGS,
+                table: str = SILVER_SALES, review: str = SILVER_UNMAPPED) -> DataFrame:
+    """Save units per entry time and product, and the lines to review.
 
     The joined vendor lines are checkpointed once, then: the unmapped lines are
     written for review, the exclusion law and the uniqueness of product
     identifiers are checked, and the daily sums overwrite the silver table.
     """
-    decl, dic = _sources(spark, base)
     std = materialize(cleaning.standardised_lines(decl, dic, settings))
-    overwrite_table(cleaning.audit_unmapped(std).select(*JOINED_COLUMNS), SILVER_UNMAPPED)
+    overwrite_table(cleaning.audit_unmapped(std).select(*JOINED_COLUMNS), review)
     check = cleaning.flag_check(std, settings).first()
     if check["n_flagged"]:
         raise AssertionError(f"{check['n_flagged']} flagged lines survived the exclusion")
@@ -103,7 +108,7 @@ def build_silver(spark: SparkSession, base: str,
     usable = (std.where(F.col("producto").isNotNull() & F.col("fech_ingreso").isNotNull())
               .select(F.col("fech_ingreso").alias("fecha_venta"), "producto",
                       nan_to_null("unidades").alias("unidades")))
-    return overwrite_table(cleaning.sum_by_day(usable), SILVER_SALES)
+    return overwrite_table(cleaning.sum_by_day(usable), table)
 
 
 def silver_funnel_counts(spark: SparkSession, base: str,

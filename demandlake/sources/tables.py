@@ -26,6 +26,7 @@ SILVER_STATIONARY = "silver.stationary_panel"
 GOLD_FORECASTS = "gold.forecasts"
 GOLD_METRICS = "gold.metrics"
 GOLD_PUBLISHED = "gold.published_demand"
+GOLD_UPCOMING = "gold.upcoming_demand"
 BRONZE_QUARANTINE = "bronze.quarantine_cells"
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlake.operators import additive, arima, forecasting
+from demandlake.plans import gold
 
 
 def test_random_walk_order_forecasts_last_value():
@@ -84,3 +85,20 @@ def test_grouped_forecasts_independent_of_partitioning(spark):
     a = sorted(forecasting.forecast_models(panel, 20, n_partitions=2).collect())
     b = sorted(forecasting.forecast_models(panel.orderBy(F.rand(3)), 20, n_partitions=5).collect())
     assert a == b
+
+
+def test_upcoming_months_come_from_the_better_model(spark):
+    months = pd.date_range("2016-01-31", "2024-06-30", freq="ME")
+    place = np.arange(len(months))
+    made = {"waves": 500 + 3 * place + 100 * np.sin(place * np.pi / 6), "zeros": np.zeros(len(months)),
+            "walk": 1000 + np.cumsum(np.random.default_rng(3).normal(size=len(months)))}
+    panel = pd.DataFrame([(name, m.date(), float(v)) for name, y in made.items() for m, v in zip(months, y)],
+                         columns=["producto", "periodo", "unidades"])
+    rows = gold.upcoming_demand(spark.createDataFrame(panel, "producto string, periodo date, unidades double")).toPandas()
+    assert rows.groupby("producto").size().to_dict() == dict.fromkeys(made, 20)
+    assert (rows.periodo.min(), rows.periodo.max()) == (dt.date(2024, 7, 31), dt.date(2026, 2, 28))
+    assert np.isfinite(rows.cantidad).all() and (rows[rows.producto == "zeros"].cantidad == 0).all()
+    waves = rows[rows.producto == "waves"].sort_values("periodo")
+    later = np.arange(len(months), len(months) + 20)
+    assert set(waves.modelo) == {"PROPHET"}
+    assert np.allclose(waves.cantidad, 500 + 3 * later + 100 * np.sin(later * np.pi / 6), rtol=0.1)
