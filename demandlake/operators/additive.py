@@ -102,6 +102,7 @@ class AdditiveFit:
             delta_abs = np.abs(theta[cp])
             if done:
                 break
+        self.settled = done
         self.theta = theta
         self.sigma = math.sqrt(sigma2)
 

@@ -133,7 +133,8 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool) -> dict | None:
     """CSS fit of ARMA(p, q) with optional mean to a (differenced) series.
 
     Returns parameters, residual variance and AIC, or None when the fit fails
-    or is not stationary and invertible.
+    or is not stationary and invertible. ``settled`` is false if the estimate
+    was still improving when the search ended.
     """
     n = len(w)
     k = p + q + int(const)
@@ -152,6 +153,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool) -> dict | None:
         return float(e @ e), e
 
     cur, e = sse(params)
+    settled = True
     if k > 0:
         lam = 1e-3
         for _ in range(50):
@@ -184,6 +186,8 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool) -> dict | None:
                 lam *= 10
             if not improved or rel < 1e-10:
                 break
+        else:
+            settled = False
     if not (_roots_ok(params[:p], -1.0) and _roots_ok(params[p:p + q], 1.0)):
         return None
     m = len(e)
@@ -198,7 +202,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool) -> dict | None:
     aic = -2.0 * loglik + 2.0 * (k + 1)
     phi, theta, mu = _unpack(params, p, q, const, 0.0)
     return {"phi": phi, "theta": theta, "mu": mu, "sigma2": sigma2, "aic": aic,
-            "resid": e, "p": p, "q": q, "const": const}
+            "resid": e, "p": p, "q": q, "const": const, "settled": settled}
 
 
 def stepwise_order(y: np.ndarray, max_p: int = MAX_P, max_q: int = MAX_Q) -> dict:
@@ -257,7 +261,13 @@ def stepwise_order(y: np.ndarray, max_p: int = MAX_P, max_q: int = MAX_Q) -> dic
 
 def forecast(y: np.ndarray, p: int, d: int, q: int, intercept: bool, horizon: int
              ) -> np.ndarray | None:
-    """Refit ARIMA(p, d, q) and return the conditional-mean forecasts.
+    """Conditional-mean forecasts of a refitted ARIMA(p, d, q), or None when the fit fails."""
+    return forecast_and_status(y, p, d, q, intercept, horizon)[0]
+
+
+def forecast_and_status(y: np.ndarray, p: int, d: int, q: int, intercept: bool, horizon: int
+                        ) -> tuple[np.ndarray | None, str]:
+    """Refit ARIMA(p, d, q); its forecasts and ``ok``, ``error`` or ``sin converger`` (not settled).
 
     With ``intercept=False`` a stationary (d = 0) forecast decays to zero,
     as a refit without a trend term does.
@@ -265,11 +275,11 @@ def forecast(y: np.ndarray, p: int, d: int, q: int, intercept: bool, horizon: in
     y = np.asarray(y, dtype=float)
     if is_constant(y) and p == q == 0 and d == 0:
         level = float(y[0]) if intercept and len(y) else 0.0
-        return np.full(horizon, level)
+        return np.full(horizon, level), "ok"
     w = np.diff(y, n=d) if d else y
     fit = fit_arma(w, p, q, intercept and d < 2)
     if fit is None:
-        return None
+        return None, "error"
     phi, theta, mu = fit["phi"], fit["theta"], fit["mu"]
     z = list(w - mu)
     e = [0.0] * (len(w) - len(fit["resid"])) + list(fit["resid"])
@@ -283,4 +293,4 @@ def forecast(y: np.ndarray, p: int, d: int, q: int, intercept: bool, horizon: in
     for level in range(d, 0, -1):
         base = np.diff(y, n=level - 1) if level - 1 else y
         fc = base[-1] + np.cumsum(fc)
-    return fc
+    return fc, "ok" if fit["settled"] else "sin converger"

@@ -42,8 +42,7 @@ def _arima_rows(product: str, dates: np.ndarray, y: np.ndarray, horizon: int,
                 intercept: bool) -> list[dict]:
     future = _future_month_ends(pd.Timestamp(dates[-1]), horizon)
     order = arima.stepwise_order(y)
-    fc = arima.forecast(y, order["p"], order["d"], order["q"], intercept, horizon)
-    status = "ok" if fc is not None else "error"
+    fc, status = arima.forecast_and_status(y, order["p"], order["d"], order["q"], intercept, horizon)
     vals = fc if fc is not None else [None] * horizon
     return [{"producto": product, "modelo": ARIMA_LABEL, "paso": i + 1, "periodo": future[i],
              "yhat": None if v is None else float(v), "yhat_raw": None if v is None else float(v),
@@ -54,8 +53,8 @@ def _additive_rows(product: str, dates: np.ndarray, y: np.ndarray, horizon: int,
                    seasonalities: tuple[tuple[float, int], ...], clip: bool) -> list[dict]:
     future = _future_month_ends(pd.Timestamp(dates[-1]), horizon)
     try:
-        raw = additive.AdditiveFit(dates, y, seasonalities).predict(future)
-        status = "ok"
+        model = additive.AdditiveFit(dates, y, seasonalities)
+        raw, status = model.predict(future), "ok" if model.settled else "sin converger"
     except (np.linalg.LinAlgError, ValueError, FloatingPointError):
         raw, status = [None] * horizon, "error"
     rows = []
@@ -91,7 +90,8 @@ def forecast_models(train: DataFrame, horizon: int, models: tuple[str, ...] = (A
     ARIMA follows the stepwise order search and is refitted without a trend
     term unless ``intercept``; the additive model is clipped at zero unless
     ``clip_additive`` is false (``yhat_raw`` keeps the unclipped value).
-    A failed fit gives null forecasts and ``estado = 'error'``.
+    A failed fit gives null forecasts and ``estado = 'error'``; a fit that was
+    still changing when its search ended is marked ``sin converger``.
     """
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         product, dates, y = _series(pdf)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import in_whole_days
 from demandlake.operators import backtest, forecasting, scoring, series, stationarity
-from demandlake.plans.silver import silver_rows
+from demandlake.plans.silver import silver_lines, silver_rows
 from demandlake.settings import DEFAULT_SETTINGS, PipelineSettings
 from demandlake.sources.tables import (GOLD_FORECASTS, GOLD_METRICS, GOLD_PUBLISHED,
                                        GOLD_UPCOMING, SILVER_MONTHLY, SILVER_STATIONARY, materialize,
@@ -23,8 +23,11 @@ from demandlake.sources.tables import (GOLD_FORECASTS, GOLD_METRICS, GOLD_PUBLIS
 
 def monthly_panel(spark: SparkSession, base: str,
                   settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Gap-free monthly units of every standard product over the modelling window."""
-    return series.monthly_panel(silver_rows(spark, base, settings),
+    """Gap-free monthly units of every standard product over the modelling window.
+
+    Lines are summed straight to months, in one shuffle of partial sums.
+    """
+    return series.monthly_panel(silver_lines(spark, base, settings),
                                 settings.window_start, settings.window_end)
 
 
@@ -37,7 +40,7 @@ def build_monthly_panel(spark: SparkSession, base: str,
 def resample_monthly(spark: SparkSession, base: str,
                      settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Monthly sums over the whole history, empty months as zero."""
-    return series.monthly_panel(silver_rows(spark, base, settings))
+    return series.monthly_panel(silver_lines(spark, base, settings))
 
 
 def flag_constant_series(spark: SparkSession, base: str,

@@ -75,11 +75,16 @@ def check_no_flagged(spark: SparkSession, base: str,
     return cleaning.flag_check(exclude_flagged(spark, base, settings), settings)
 
 
+def silver_lines(spark: SparkSession, base: str,
+                 settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Usable lines before summing, as a lazy plan."""
+    return cleaning.silver_lines(*_sources(spark, base), settings)
+
+
 def silver_rows(spark: SparkSession, base: str,
                 settings: PipelineSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Units per entry time and product, as a lazy plan (nothing written)."""
-    decl, dic = _sources(spark, base)
-    return cleaning.sum_by_day(cleaning.silver_lines(decl, dic, settings))
+    return cleaning.sum_by_day(silver_lines(spark, base, settings))
 
 
 def build_silver(spark: SparkSession, base: str,
