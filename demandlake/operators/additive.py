@@ -88,7 +88,7 @@ class AdditiveFit:
         delta_abs = np.full(n_cp, CHANGEPOINT_SCALE)
         xtx = x.T @ x
         xty = x.T @ ys
-        for _ in range(200):
+        for _ in range(2000):
             prec = base_prec.copy()
             prec[cp] = 1.0 / (CHANGEPOINT_SCALE * np.maximum(delta_abs, 1e-8))
             new = np.linalg.solve(xtx / sigma2 + np.diag(prec), xty / sigma2)
@@ -97,7 +97,8 @@ class AdditiveFit:
             a = 1.0 / NOISE_SCALE ** 2
             s2 = (-n + math.sqrt(n * n + 4.0 * a * rss)) / (2.0 * a)
             s2 = max(s2, SIGMA_FLOOR ** 2)
-            done = np.max(np.abs(new - theta)) < 1e-9 and abs(s2 - sigma2) < 1e-12
+            # Settled once the fitted values, scaled to one, stand still.
+            done = np.max(np.abs(x @ (new - theta))) < 1e-7
             theta, sigma2 = new, s2
             delta_abs = np.abs(theta[cp])
             if done:

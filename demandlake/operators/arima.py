@@ -156,7 +156,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool) -> dict | None:
     settled = True
     if k > 0:
         lam = 1e-3
-        for _ in range(50):
+        for _ in range(200):
             jac = np.empty((len(e), k))
             for i in range(k):
                 h = 1e-6 * max(1.0, abs(params[i]))
@@ -184,7 +184,7 @@ def fit_arma(w: np.ndarray, p: int, q: int, const: bool) -> dict | None:
                     improved = True
                     break
                 lam *= 10
-            if not improved or rel < 1e-10:
+            if not improved or rel < 1e-8:
                 break
         else:
             settled = False
